@@ -27,10 +27,24 @@ def bucket_of(key: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
+def _markers(spark: SparkSession, like: DataFrame, buckets: DataFrame) -> DataFrame:
+    """One placeholder row per bucket in ``buckets``: null data, flagged so readers skip it."""
+    cols = [c for c in like.columns if c not in (BUCKET, MARKER)]
+    schema = {f.name: f.dataType for f in like.schema.fields}
+    return buckets.select(*[F.lit(None).cast(schema[c]).alias(c) for c in cols], F.lit(True).alias(MARKER), BUCKET)
+
+
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the table at ``path`` with ``df`` laid out in key buckets."""
-    (df.withColumn(MARKER, F.lit(False)).withColumn(BUCKET, bucket_of(key, buckets))
-     .repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+    """Replace the table at ``path`` with ``df`` laid out in key buckets.
+
+    Every bucket folder gets a placeholder row, so the table's schema and layout exist even
+    while it holds no rows.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn(MARKER, F.lit(False)).withColumn(BUCKET, bucket_of(key, buckets))
+    all_buckets = spark.range(buckets).select(F.col("id").cast("int").alias(BUCKET))
+    out = rows.unionByName(_markers(spark, rows, all_buckets))
+    out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
@@ -46,10 +60,8 @@ def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, touched: D
     data_cols = [c for c in rows.columns if c not in (BUCKET, MARKER)]
     present = rows.select(BUCKET).distinct()
     empty = touched.join(present, BUCKET, "left_anti")
-    schema = {f.name: f.dataType for f in rows.schema.fields}
-    markers = empty.select(*[F.lit(None).cast(schema[c]).alias(c) for c in data_cols],
-                           F.lit(True).alias(MARKER), BUCKET)
-    out = rows.select(*data_cols, F.lit(False).alias(MARKER), BUCKET).unionByName(markers)
+    out = rows.select(*data_cols, F.lit(False).alias(MARKER), BUCKET)
+    out = out.unionByName(_markers(spark, out, empty))
     out.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
