@@ -52,18 +52,22 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(~F.col(MARKER)).drop(MARKER, BUCKET)
 
 
-def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, staging: str) -> None:
-    """Stage ``rows`` (with bucket column) and overwrite exactly the ``touched`` buckets with them.
+def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, staging: str | None) -> None:
+    """Overwrite exactly the ``touched`` buckets of ``path`` with ``rows`` (which carry a bucket column).
 
     A touched bucket left without rows gets one marker row, so its old folder is replaced too.
+    Rows computed from the target table itself are staged first (``staging``); rows already read
+    from a staged copy are written directly (``staging=None``).
     """
     data_cols = [c for c in rows.columns if c not in (BUCKET, MARKER)]
     present = rows.select(BUCKET).distinct()
     empty = touched.join(present, BUCKET, "left_anti")
     out = rows.select(*data_cols, F.lit(False).alias(MARKER), BUCKET)
     out = out.unionByName(_markers(spark, out, empty))
-    out.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
+    if staging is not None:
+        out.write.mode("overwrite").parquet(staging)
+        out = spark.read.parquet(staging)
+    (out.repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
@@ -81,7 +85,7 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, key: str, or
     merged = latest_per_key(existing.unionByName(b), [key], list(order) + [F.col("__from_batch").asc()])
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
     staged = spark.read.parquet(f"{staging}/merged")
-    _replace_buckets(spark, path, staged.drop("__from_batch"), touched, f"{staging}/buckets")
+    _replace_buckets(spark, path, staged.drop("__from_batch"), touched, None)
     return staged.where(F.col("__from_batch")).drop("__from_batch", BUCKET)
 
 

@@ -117,9 +117,7 @@ def refresh_incrementally(spark: SparkSession, landing_dir: str, state_dir: str,
     for i in range(0, len(days), days_per_run):
         run_days = days[i:i + days_per_run]
         batch = landing.where(F.col("ingest_date").isin(run_days)).drop("ingest_date")
-        tag = uuid.uuid4().hex[:8]
-        surveys = overwrite_parquet(flatten.flatten_surveys(batch), f"{state_dir}/_staging/{tag}/batch_surveys")
-        revisions = overwrite_parquet(flatten.flatten_revisions(batch), f"{state_dir}/_staging/{tag}/batch_revisions")
+        surveys, revisions = flatten.flatten_surveys(batch), flatten.flatten_revisions(batch)
         if not _exists(spark, f"{state_dir}/surveys"):
             init_state(spark, state_dir, surveys, revisions, buckets)
         else:
@@ -128,21 +126,24 @@ def refresh_incrementally(spark: SparkSession, landing_dir: str, state_dir: str,
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        days_per_run: int = 1) -> DataFrame:
-    """Keep the trusted tables current by merging each newly landed ingest day in turn.
-
-    Returns the trusted survey table after the last run; the result does not depend on how
-    days are grouped into runs.
+                        days_per_run: int = 30, buckets: int = 16) -> DataFrame:
+    """Keep the trusted tables current by merging newly landed ingest days in turn.
+
+    The landing log is laid out by ingest day and replayed in day order, ``days_per_run`` days
+    per run (a daily schedule runs with one day; a catch-up over a long history groups days to
+    save per-run overhead). Each run reads only its days plus the stored tables. Returns the
+    trusted survey table after the last run; the result does not depend on how days are
+    grouped into runs.
     """
     use_utc(spark)
     out = out_dir or run_dir(spark, "incremental")
     # Snapshots without a readable ingest time belong to no day; they are merged as one last run.
     snaps = read_snapshots(spark, tables_dir)
     landing = stage_landing_by_day(snaps, f"{out}/landing")
-    refresh_incrementally(spark, f"{out}/landing", f"{out}/state", days_per_run)
+    refresh_incrementally(spark, f"{out}/landing", f"{out}/state", days_per_run, buckets)
     undated = landing.where(F.col("ingest_date").isNull()).drop("ingest_date")
     if undated.limit(1).count() > 0:
-        merge_batch(spark, f"{out}/state", flatten.flatten_surveys(undated), flatten.flatten_revisions(undated))
+        merge_batch(spark, f"{out}/state", flatten.flatten_surveys(undated), flatten.flatten_revisions(undated), buckets)
     return merge.read_bucketed(spark, f"{out}/state/surveys").select(*SURVEY_COLUMN_NAMES)
 
 
