@@ -45,7 +45,7 @@ def infer_batch_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each line with its first fault (null when good)."""
-    return lines.withColumn("reason", landing.line_fault(F.col("line")))
+    return lines.withColumn("reason", landing.line_fault_udf(F.col("line")))
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

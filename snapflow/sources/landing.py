@@ -8,6 +8,9 @@ other rows.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,13 +80,64 @@ def type_mismatch(v: Column, dtype: T.DataType) -> Column:
 
 
 def line_fault(line: Column, schema: T.StructType = SNAPSHOT_SCHEMA) -> Column:
-    """First fault of a landed line: 'blank', 'malformed', 'type_mismatch', or null when good."""
+    """First fault of a landed line: 'blank', 'malformed', 'type_mismatch', or null when good.
+
+    Expressed with Spark's VARIANT functions; :func:`line_fault_udf` computes the same with one
+    JSON decode per line and is the faster choice for large landing folders.
+    """
     v = parse_variant(line)
     return (F.when(is_blank(line), F.lit("blank"))
             .when(~is_object(v), F.lit("malformed"))
             .when(type_mismatch(v, schema), F.lit("type_mismatch")))
 
 
+_LONG_MIN, _LONG_MAX = -(2 ** 63), 2 ** 63 - 1
+
+
+def _value_fits(value, dtype: T.DataType) -> bool:
+    """A decoded JSON value has the kind ``dtype`` wants (recursively); null always fits."""
+    if value is None:
+        return True
+    if isinstance(dtype, T.LongType):
+        return isinstance(value, int) and not isinstance(value, bool) and _LONG_MIN <= value <= _LONG_MAX
+    if isinstance(dtype, T.StringType):
+        return isinstance(value, str)
+    if isinstance(dtype, T.BooleanType):
+        return isinstance(value, bool)
+    if isinstance(dtype, T.StructType):
+        return isinstance(value, dict) and all(
+            _value_fits(value.get(f.name), f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return isinstance(value, list) and all(_value_fits(x, dtype.elementType) for x in value)
+    raise TypeError(f"no JSON kind rule for {dtype}")
+
+
+def _fault(line, schema: T.StructType):
+    if line is None or not line.strip():
+        return "blank"
+    try:
+        value = json.loads(line, parse_constant=_reject_constant)
+    except ValueError:
+        return "malformed"
+    if not isinstance(value, dict):
+        return "malformed"
+    return None if _value_fits(value, schema) else "type_mismatch"
+
+
+def _reject_constant(name: str):
+    raise ValueError(f"not JSON: {name}")
+
+
+def line_fault_udf(line: Column, schema: T.StructType = SNAPSHOT_SCHEMA) -> Column:
+    """:func:`line_fault` as an Arrow-batched pandas function: one JSON decode per line."""
+
+    @F.pandas_udf("string")
+    def fault(lines: pd.Series) -> pd.Series:
+        return lines.map(lambda s: _fault(s, schema))
+
+    return fault(line)
+
+
 def value_kind(v: Column) -> Column:
     """Inference kind of one JSON value: boolean, bigint, double, string, struct, array; null for null."""
     k = json_kind(v)

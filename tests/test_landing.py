@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from snapflow.plans.landing_lines import classify_lines, parse_lines
 from snapflow.sources import landing
+from tests.conftest import data_dir
 
 LINES = [
     ("f1", '{"id": 1, "amount": 5, "store": {"id": 7}}', None),
@@ -31,6 +32,16 @@ def lines_df(spark):
 def test_first_fault_of_each_line(spark):
     got = [r.reason for r in classify_lines(lines_df(spark)).collect()]
     assert got == [r for _, _, r in LINES]
+    both = lines_df(spark).select(landing.line_fault(F.col("line")).alias("a"), landing.line_fault_udf(F.col("line")).alias("b"))
+    assert [r.a for r in both.collect()] == [r for _, _, r in LINES]
+    assert [r.b for r in both.collect()] == [r for _, _, r in LINES]
+
+
+def test_fault_functions_agree_on_landed_lines(spark):
+    lines = spark.read.parquet(data_dir("odd") + "/landed_lines.parquet")
+    both = lines.select(landing.line_fault(F.col("line")).alias("a"), landing.line_fault_udf(F.col("line")).alias("b"))
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+    assert both.where(F.col("a").isNotNull()).count() > 0
 
 
 def test_parse_keeps_the_rest_of_a_row(spark):
