@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapflow.operators import versions
+from snapflow.operators import skew, versions
 from snapflow.plans.zones import survey_history
-from snapflow.session import use_utc
+from snapflow.session import checkpoint_root, use_utc
 
 # Answer fields whose changes the change log reports, in reporting order.
 TRACKED_FIELDS = ["rating_value", "rating_comment", "reversed",
@@ -19,18 +19,35 @@ TRACKED_FIELDS = ["rating_value", "rating_comment", "reversed",
 AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
+def change_log(hist: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Tracked answer fields that changed between consecutive distinct versions of each id.
+
+    With ``partitions`` the previous version is found on range partitions of (id, version
+    order), which keeps an id with very many versions from landing in one task; without it a
+    plain per-id window is used.
+    """
+    hist = versions.drop_exact_duplicates(hist).where(F.col("id").isNotNull())
+    order = versions.oldest_first_order(hist.columns)
+    cols = ["datalog", *TRACKED_FIELDS]
+    if partitions:
+        prev = skew.with_previous(hist, "id", order, cols, partitions)
+        first = F.col("__is_first")
+    else:
+        w = Window.partitionBy("id").orderBy(*order)
+        prev = hist.select("*", *[F.lag(c).over(w).alias("prev_" + c) for c in cols],
+                           (F.row_number().over(w) == 1).alias("__is_first"))
+        first = F.col("__is_first")
+    flags = [F.when(~F.col(c).eqNullSafe(F.col("prev_" + c)), F.lit(c)) for c in TRACKED_FIELDS]
+    log = prev.select("id", "datalog", "prev_datalog", first.alias("__first"),
+                      F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("changed"))
+    return log.where(~F.col("__first") & (F.size("changed") > 0)).select("id", "datalog", "prev_datalog", "changed")
+
+
 def survey_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every survey version after the first, which tracked answer fields changed."""
     use_utc(spark)
-    hist = versions.drop_exact_duplicates(survey_history(spark, tables_dir)).where(F.col("id").isNotNull())
-    w = Window.partitionBy("id").orderBy(*versions.oldest_first_order(hist.columns))
-    flags = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in TRACKED_FIELDS]
-    log = hist.select(
-        "id", "datalog",
-        F.lag("datalog").over(w).alias("prev_datalog"),
-        F.row_number().over(w).alias("__n"),
-        F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("changed"))
-    return log.where((F.col("__n") > 1) & (F.size("changed") > 0)).select("id", "datalog", "prev_datalog", "changed")
+    checkpoint_root(spark)
+    return change_log(survey_history(spark, tables_dir), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def version_periods(hist: DataFrame) -> DataFrame:

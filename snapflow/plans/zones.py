@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflow.operators import flatten, versions
-from snapflow.session import run_dir, use_utc
+from snapflow.operators import flatten, skew, versions
+from snapflow.session import checkpoint_root, run_dir, use_utc
 from snapflow.sources.files import overwrite_parquet, publish_table, read_snapshots, read_table
 from snapflow.survey import REVISION_TABLE, SURVEY_COLUMN_NAMES, SURVEY_TABLE
 
@@ -67,10 +67,21 @@ def current_revisions_null_safe(spark: SparkSession, tables_dir: str) -> DataFra
     return versions.current_revisions(revision_history(spark, tables_dir), current, null_safe=True)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def rank_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every survey version numbered within its id from the current one (1) to the oldest."""
+    """Every survey version numbered within its id from the current one (1) to the oldest.
+
+    Numbering runs on range partitions of (id, version order), so an id with a very large
+    number of versions is spread over many tasks instead of one.
+    """
     use_utc(spark)
-    return versions.rank_versions(survey_history(spark, tables_dir))
+    checkpoint_root(spark)
+    hist = survey_history(spark, tables_dir)
+    return skew.number_within_key(hist, "id", versions.version_order(hist.columns), shuffle_partitions(spark),
+                                  "version_rank")
 
 
 def drop_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
