@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import parse_time, utc_date
-from snapflow.operators import flatten, versions
+from snapflow.operators import batches, flatten, versions
 from snapflow.operators.aggregates import with_total
 from snapflow.operators.motives import explode_motives, motive_pairs, normalized_motives
 from snapflow.session import run_dir, use_utc
@@ -98,8 +98,7 @@ def select_window(spark: SparkSession, tables_dir: str, date_from: str = "2024-0
     """Snapshots whose response date (UTC) falls in ``[date_from, date_to]``, both inclusive."""
     s = _snapshots(spark, tables_dir).select(
         "id", "transactionId", "datalog", parse_time("rating.dateTime").alias("rating_dateTime"))
-    day = utc_date("rating_dateTime")
-    return s.where(day.between(F.to_date(F.lit(date_from)), F.to_date(F.lit(date_to))))
+    return batches.select_window(s, "rating_dateTime", date_from, date_to)
 
 
 RULES = ["null_id", "bad_datalog", "bad_response_time", "null_update_time", "score_out_of_range",
