@@ -43,10 +43,14 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
 
 
 def first_successful_pages(pages: DataFrame) -> DataFrame:
-    """Per window and page number, the earliest successful response, with its record count."""
-    ok = pages.where((F.col("status") == OK) & F.col("page").isNotNull())
-    first = latest_per_key(ok, [*WINDOW_KEY, "page"], [F.col("fetched_at").asc(), F.col("request_id").asc()])
-    return first.withColumn("n_records", F.size(body_records(F.col("body"))))
+    """Per window and page number, the earliest successful response and its record count.
+
+    Bodies are decoded here only to count records, and are not carried: the ordering shuffle
+    moves narrow rows, and later steps fetch the bodies of the chosen responses by request id.
+    """
+    ok = (pages.where((F.col("status") == OK) & F.col("page").isNotNull())
+          .select("request_id", *WINDOW_KEY, "page", "fetched_at", F.size(body_records(F.col("body"))).alias("n_records")))
+    return latest_per_key(ok, [*WINDOW_KEY, "page"], [F.col("fetched_at").asc(), F.col("request_id").asc()])
 
 
 def window_completion(first_pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -96,16 +100,20 @@ def land_windows(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Records of every complete window, stamped with the fetch time of the window's empty page.
 
     Incomplete windows land nothing. The stamp is the same for the whole window, so a replayed
-    window lands with the same ``datalog`` and later resolution absorbs it.
+    window lands with the same ``datalog`` and later resolution absorbs it. Completion is
+    decided on narrow rows; only the bodies of the chosen responses are read again and
+    exploded into records.
     """
     first = first_successful_pages(pages)
     done = window_completion(first, max_pages).where(F.col("last_page").isNotNull())
-    stop = (first.alias("f").join(done.alias("d"), WINDOW_KEY)
-            .where(F.col("f.page") == F.col("d.last_page"))
-            .select(*WINDOW_KEY, "d.last_page", truncate_millis(F.col("f.fetched_at")).alias("datalog")))
-    body = first.join(stop, WINDOW_KEY).where(F.col("page") < F.col("last_page"))
-    rec = body.select(*WINDOW_KEY, "page", "datalog",
-                      F.posexplode(body_records(F.col("body"))).alias("__pos", "__rec"))
+    decided = first.join(done.select(*WINDOW_KEY, "last_page"), WINDOW_KEY)
+    stamp = decided.where(F.col("page") == F.col("last_page")).select(
+        *WINDOW_KEY, truncate_millis(F.col("fetched_at")).alias("datalog"))
+    chosen = (decided.where(F.col("page") < F.col("last_page")).join(stamp, WINDOW_KEY)
+              .select("request_id", "datalog"))
+    bodies = pages.join(chosen, "request_id")
+    rec = bodies.select(*WINDOW_KEY, "page", "datalog",
+                        F.posexplode(body_records(F.col("body"))).alias("__pos", "__rec"))
     return rec.select(
         *WINDOW_KEY, "page", (F.col("__pos") + 1).cast("int").alias("position"),
         integral_id(F.col("__rec")).alias("id"), "datalog",
