@@ -3,7 +3,8 @@
 A table is stored partitioned by ``bucket = pmod(xxhash64(key), n)``. A merge reads only the
 buckets a batch touches (the touched-bucket list has at most ``n`` rows, so broadcasting it
 is bounded), resolves them, stages the result, and replaces just those bucket folders with
-dynamic partition overwrite. Untouched buckets are never rewritten. The survey table and its
+dynamic partition overwrite. Untouched buckets are never rewritten. Choose the bucket count
+so that one bucket holds roughly a gigabyte: a merge rewrites whole buckets. The survey table and its
 revision table use the same hash, so a survey and its revisions live in the same bucket.
 """
 
@@ -18,7 +19,7 @@ from snapflow.operators.versions import latest_per_key
 
 BUCKET = "bucket"
 MARKER = "__empty_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(key: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
