@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from snapflow.operators import flatten, skew, versions
 from snapflow.session import checkpoint_root, run_dir, use_utc
 from snapflow.sources.files import overwrite_parquet, publish_table, read_snapshots, read_table
-from snapflow.survey import REVISION_TABLE, SURVEY_COLUMN_NAMES, SURVEY_TABLE
+from snapflow.survey import REVISION_TABLE, SURVEY_TABLE
 
 
 def survey_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,10 +113,8 @@ def build_trusted(raw_surveys: DataFrame, raw_revisions: DataFrame, out: str,
     revs = overwrite_parquet(versions.current_revisions(raw_revisions, trusted),
                              f"{out}/trusted/{REVISION_TABLE}")
     if publish:
-        spark = trusted.sparkSession
         trusted = publish_table(trusted, SURVEY_TABLE, f"{out}/published/{SURVEY_TABLE}")
         revs = publish_table(revs, REVISION_TABLE, f"{out}/published/{REVISION_TABLE}")
-        del spark
     return trusted, revs
 
 
@@ -152,5 +150,3 @@ def reversed_surveys(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = current_from_history(spark, tables_dir)
     return cur.where(F.col("reversed")).select("id", "store_id", "transactionId", "rating_value", "datalog")
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["SURVEY_COLUMN_NAMES"]
