@@ -71,3 +71,15 @@ def test_current_stream_scores_and_feed_match_batch(spark, tmp):
     assert same_rows(got.select(*expected.columns), expected)
     feed = streams.revision_feed(spark, f"{tmp}/out")
     assert same_rows(feed, versions.current_revisions(flatten.flatten_revisions(snaps), batch_cur))
+
+
+def test_streaming_aggregation_keeps_current_versions(spark, tmp):
+    d = data_dir("odd")
+    _split_files(spark, f"{d}/snapshots.parquet", f"{tmp}/arrive", parts=3)
+    snaps = spark.readStream.schema(read_snapshots(spark, d).schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/arrive")
+    q = (streams.current_versions(snaps).writeStream.outputMode("complete").format("memory")
+         .queryName("current_versions_test").option("checkpointLocation", f"{tmp}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("current_versions_test")
+    expected = versions.current_surveys(flatten.flatten_surveys(read_snapshots(spark, d)))
+    assert same_rows(got, expected)
