@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapflow.operators import flatten, skew, versions
 from snapflow.session import checkpoint_root, run_dir, use_utc
-from snapflow.sources.files import overwrite_parquet, publish_table, read_snapshots, read_table
+from snapflow.sources.files import overwrite_parquet, publish_stored, read_snapshots, read_table
 from snapflow.survey import REVISION_TABLE, SURVEY_TABLE
 
 
@@ -109,12 +109,13 @@ def build_trusted(raw_surveys: DataFrame, raw_revisions: DataFrame, out: str,
     Both tables come from the same stored winners: the ranking runs once, and the revision
     join reads the written survey table instead of re-planning the ranking.
     """
-    trusted = overwrite_parquet(versions.current_surveys(raw_surveys), f"{out}/trusted/{SURVEY_TABLE}")
-    revs = overwrite_parquet(versions.current_revisions(raw_revisions, trusted),
-                             f"{out}/trusted/{REVISION_TABLE}")
+    survey_path, revision_path = f"{out}/trusted/{SURVEY_TABLE}", f"{out}/trusted/{REVISION_TABLE}"
+    trusted = overwrite_parquet(versions.current_surveys(raw_surveys), survey_path)
+    revs = overwrite_parquet(versions.current_revisions(raw_revisions, trusted), revision_path)
     if publish:
-        trusted = publish_table(trusted, SURVEY_TABLE, f"{out}/published/{SURVEY_TABLE}")
-        revs = publish_table(revs, REVISION_TABLE, f"{out}/published/{REVISION_TABLE}")
+        spark = trusted.sparkSession
+        trusted = publish_stored(spark, SURVEY_TABLE, survey_path)
+        revs = publish_stored(spark, REVISION_TABLE, revision_path)
     return trusted, revs
 
 

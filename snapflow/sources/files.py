@@ -96,3 +96,14 @@ def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Replace the catalog table ``name`` with ``df``, stored at ``path``; returns the table."""
     df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def publish_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Point the catalog table ``name`` at the Parquet dataset already written at ``path``.
+
+    Only catalog metadata changes: the previous definition is dropped (its files stay where
+    they are) and the name is bound to the new files, so publishing costs no data copy.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
