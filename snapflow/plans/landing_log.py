@@ -226,3 +226,10 @@ def approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str, rsd
     s = _snapshots(spark, tables_dir).select(F.col("store.id").alias("store_id"), F.col("customer.id").alias("cid"))
     return s.groupBy("store_id").agg(F.approx_count_distinct("cid", rsd).alias("est_customers"))
 
+
+
+def motive_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current surveys mentioning each negative motive, per UTC month of response."""
+    cur = current_snapshots(_snapshots(spark, tables_dir)).withColumn("month", F.trunc(utc_date("rating_dateTime"), "month"))
+    m = explode_motives(cur, ["id", "month"]).where(F.col("polarity") == "negative")
+    return m.groupBy("month", "motive").agg(F.count(F.lit(1)).alias("n_surveys"))

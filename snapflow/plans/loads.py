@@ -141,3 +141,14 @@ def union_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "m", widest_kind(F.col("k")).alias("kind"))
     schema = {r["m"]: r["kind"] for r in kinds.collect()}
     return api.union_records(recs, schema)
+
+
+def cursor_lag(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Per API account: days from its cursor to today and the number of windows still to land."""
+    state = cursors.cursor_state(_cursor_log(spark, tables_dir))
+    today = cursors.today_at_offset(now)
+    windows = cursors.backfill_windows(state, today).groupBy("source").agg(F.count(F.lit(1)).alias("windows_to_land"))
+    start = F.coalesce(F.col("cursor"), F.to_date(F.lit(cursors.INITIAL_DATE)))
+    lag = state.select("source", "cursor", F.datediff(F.lit(today), start).alias("days_behind"))
+    return (lag.join(windows, "source", "left")
+            .select("source", "cursor", "days_behind", F.coalesce("windows_to_land", F.lit(0)).alias("windows_to_land")))

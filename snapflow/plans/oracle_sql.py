@@ -144,3 +144,11 @@ SELECT old_rating, new_rating, count(*) AS n FROM s
 WHERE old_rating BETWEEN 0 AND 10 AND new_rating BETWEEN 0 AND 10 AND old_rating <> new_rating
 GROUP BY 1, 2
 """
+
+_WEEK = "CAST(date_trunc('week', timezone('UTC', \"rating_dateTime\")) AS DATE)"
+
+NPS_BY_STORE_WEEK_SQL = f"""
+SELECT store_id, week, responses, valid, promoters, passives, detractors, {_NPS} FROM (
+  SELECT store_id, {_WEEK} AS week, {_NPS_AGGS}
+  FROM ({CURRENT_SURVEYS_SQL}) c GROUP BY 1, 2) g
+"""

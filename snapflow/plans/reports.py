@@ -298,3 +298,9 @@ def masked_current_surveys(spark: SparkSession, tables_dir: str, salt: str = "sn
         else:
             cols.append(F.col(c))
     return cur.select(*cols)
+
+
+def nps_by_store_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net Promoter Score per store and ISO week of response (weeks start on Monday, UTC)."""
+    cur = _current(spark, tables_dir).withColumn("week", F.date_trunc("week", F.to_timestamp(utc_date("rating_dateTime"))).cast("date"))
+    return nps_report(cur, ["store_id", "week"]).select("store_id", "week", *NPS_COLUMNS)

@@ -28,6 +28,7 @@ CASES = [
     (reports.detractor_worklist, oracle_sql.DETRACTOR_WORKLIST_SQL),
     (reports.rating_changes, oracle_sql.RATING_CHANGES_SQL),
     (history.current_state_as_of, oracle_sql.CURRENT_STATE_AS_OF_SQL),
+    (reports.nps_by_store_week, oracle_sql.NPS_BY_STORE_WEEK_SQL),
 ]
 
 
