@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapflow.operators import flatten
 from snapflow.session import run_dir, use_utc
 from snapflow.sources import landing
-from snapflow.sources.files import overwrite_parquet, read_table
+from snapflow.sources.files import overwrite_parquet, read_landing_folder, read_table
 from snapflow.survey import REVISION_TABLE, SNAPSHOT_SCHEMA, SURVEY_TABLE
 
 
@@ -72,6 +72,19 @@ def rebuild_raw(snapshots: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     return surveys, revisions
 
 
+def rebuild_raw_from_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """``(file, line)`` rows -> nested staging copy (parsed once) -> raw survey and revision datasets."""
+    parsed = overwrite_parquet(parse_lines(lines, keep=()), f"{out}/staging/snapshots")
+    return rebuild_raw(parsed, out)
+
+
+def raw_refresh_folder(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """Rebuild the raw zone from a landing folder of JSON Lines files; returns the raw survey dataset."""
+    use_utc(spark)
+    surveys, _ = rebuild_raw_from_lines(read_landing_folder(spark, landing_dir), out_dir)
+    return surveys
+
+
 def raw_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the raw zone from the whole landing folder; returns the raw survey dataset.
 
@@ -79,6 +92,5 @@ def raw_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     so the JSON text is decoded a single time.
     """
     out = out_dir or run_dir(spark, "raw")
-    parsed = overwrite_parquet(parse_lines(_lines(spark, tables_dir), keep=()), f"{out}/staging/snapshots")
-    surveys, _ = rebuild_raw(parsed, out)
+    surveys, _ = rebuild_raw_from_lines(_lines(spark, tables_dir), out)
     return surveys

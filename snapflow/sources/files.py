@@ -8,6 +8,7 @@ is cut at every zone boundary).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapflow.session import table_path
@@ -42,6 +43,15 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT_SC
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A landing folder of JSON Lines files as ``(file, line)`` rows, one per line of text.
+
+    Lines stay text here; parsing under the fixed schema happens afterwards, so a bad value
+    costs only its own field.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+
+
 def scan_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """Headerless delimited text as string columns ``_c0``, ``_c1``, ..."""
     return spark.read.csv(path, sep=sep, header=False)

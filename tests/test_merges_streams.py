@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from snapflow.operators import flatten, versions
 from snapflow.operators.aggregates import nps_report
 from snapflow.plans import landing_lines, merges, zones
@@ -83,3 +85,12 @@ def test_streaming_aggregation_keeps_current_versions(spark, tmp):
     got = spark.table("current_versions_test")
     expected = versions.current_surveys(flatten.flatten_surveys(read_snapshots(spark, d)))
     assert same_rows(got, expected)
+
+
+def test_landing_stream_reads_json_lines_folder(spark, tmp):
+    d = data_dir("odd")
+    lines = spark.read.parquet(f"{d}/landed_lines.parquet")
+    lines.select(F.col("line").alias("value")).repartition(3).write.text(f"{tmp}/landing")
+    got = streams.run_landing_stream(spark, f"{tmp}/landing", f"{tmp}/out", fmt="text")
+    assert same_rows(got, landing_lines.raw_refresh(spark, d, f"{tmp}/batch"))
+    assert same_rows(landing_lines.raw_refresh_folder(spark, f"{tmp}/landing", f"{tmp}/folder"), got)
