@@ -65,7 +65,7 @@ def upsert_current_surveys(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or run_dir(spark, "upsert")
     hist = survey_history(spark, tables_dir)
     merge.write_bucketed(versions.current_surveys(hist.where(F.col("datalog") < F.lit(split_at))), f"{out}/surveys", "id")
-    batch = overwrite_parquet(hist.where(F.col("datalog") >= F.lit(split_at)), f"{out}/_staging/batch")
+    batch = hist.where(F.col("datalog") >= F.lit(split_at))
     merge.upsert_latest(spark, f"{out}/surveys", batch, "id", _survey_order(), f"{out}/_staging/merge")
     return merge.read_bucketed(spark, f"{out}/surveys").select(*SURVEY_COLUMN_NAMES)
 
@@ -79,9 +79,7 @@ def upsert_current_revisions(spark: SparkSession, tables_dir: str, out_dir: str
     before = F.col("datalog") < F.lit(split_at)
     rev_before = F.col("satisfaction_survey_datalog") < F.lit(split_at)
     init_state(spark, out, hist.where(before), revs.where(rev_before))
-    batch = overwrite_parquet(hist.where(~before), f"{out}/_staging/batch_surveys")
-    batch_revs = overwrite_parquet(revs.where(~rev_before), f"{out}/_staging/batch_revisions")
-    merge_batch(spark, out, batch, batch_revs)
+    merge_batch(spark, out, hist.where(~before), revs.where(~rev_before))
     return merge.read_bucketed(spark, f"{out}/revisions").select(*REVISION_COLUMN_NAMES)
 
 
