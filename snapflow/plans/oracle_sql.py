@@ -152,3 +152,69 @@ SELECT store_id, week, responses, valid, promoters, passives, detractors, {_NPS}
   SELECT store_id, {_WEEK} AS week, {_NPS_AGGS}
   FROM ({CURRENT_SURVEYS_SQL}) c GROUP BY 1, 2) g
 """
+
+
+def _time(x: str) -> str:
+    """SQL for the source time rule: plain text is UTC, ISO-8601 needs Z or an offset, else null."""
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({x}, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AT TIME ZONE 'UTC' "
+            f"WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})') "
+            f"THEN TRY_CAST({x} AS TIMESTAMPTZ) END")
+
+
+_SNAPSHOT_COLUMNS = ('amount, customer, datalog, employee, "externalId", extras, id, journey, rating, reversed, '
+                     'revisions, store, "timestamp", "transactionId", "type"')
+
+REPLAYED_BATCHES_SQL = f"""
+SELECT id, datalog, "transactionId", count(*) AS copies FROM snapshots
+GROUP BY {_SNAPSHOT_COLUMNS} HAVING count(*) > 1
+"""
+
+SURVEY_VERSION_COUNTS_SQL = f"""
+SELECT id, count(*) AS n_rows, count(DISTINCT dl) AS n_batches, count(DISTINCT lu) AS n_versions,
+       min(dl) AS first_landed, max(dl) AS last_landed
+FROM (SELECT id, {_time("datalog")} AS dl, {_time("rating.lastUpdate")} AS lu FROM snapshots) s
+GROUP BY id
+"""
+
+SELECT_WINDOW_SQL = f"""
+SELECT id, "transactionId", datalog, "rating_dateTime" FROM (
+  SELECT id, "transactionId", datalog, {_time('rating."dateTime"')} AS "rating_dateTime" FROM snapshots) s
+WHERE CAST(timezone('UTC', "rating_dateTime") AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-05'
+"""
+
+LANDING_GAPS_SQL = f"""
+WITH days AS (SELECT DISTINCT CAST(timezone('UTC', {_time("datalog")}) AS DATE) AS day FROM snapshots),
+span AS (SELECT min(day) AS lo, max(day) AS hi FROM days)
+SELECT CAST(g.day AS DATE) AS day
+FROM span, LATERAL (SELECT unnest(generate_series(span.lo, span.hi, INTERVAL 1 DAY)) AS day) g
+WHERE CAST(g.day AS DATE) NOT IN (SELECT day FROM days WHERE day IS NOT NULL)
+"""
+
+_VALID_CURSOR = ("CASE WHEN regexp_full_match(last_process, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                 "THEN CAST(try_strptime(last_process, '%Y-%m-%d') AS DATE) END")
+
+CURSOR_STATE_SQL = f"""
+SELECT source,
+       arg_max(d, (written_at, d)) FILTER (WHERE d IS NOT NULL) AS "cursor",
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE d IS NULL) AS n_invalid
+FROM (SELECT source, written_at, {_VALID_CURSOR} AS d FROM cursor_log) c
+GROUP BY source
+"""
+
+BACKFILL_WINDOWS_SQL = f"""
+WITH state AS ({CURSOR_STATE_SQL}),
+starts AS (SELECT source, coalesce("cursor", DATE '2024-01-01') AS s FROM state)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY date_from) AS INTEGER) AS window_no,
+       date_from, least(CAST(date_from + INTERVAL 5 DAY AS DATE), DATE '2025-01-10') AS date_to
+FROM (SELECT source, CAST(unnest(generate_series(s, DATE '2025-01-10', INTERVAL 5 DAY)) AS DATE) AS date_from
+      FROM starts WHERE s <= DATE '2025-01-10') w
+"""
+
+PLAN_WINDOWS_SQL = f"""
+WITH state AS ({CURSOR_STATE_SQL})
+SELECT source, date_from, least(CAST(date_from + INTERVAL 5 DAY AS DATE), DATE '2025-01-10') AS date_to
+FROM (SELECT source, coalesce("cursor", DATE '2024-01-01') AS date_from FROM state) s
+WHERE date_from <= DATE '2025-01-10'
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from snapflow.plans import history, oracle_sql, reports, zones
+from snapflow.plans import history, landing_log, loads, oracle_sql, reports, zones
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -29,6 +29,13 @@ CASES = [
     (reports.rating_changes, oracle_sql.RATING_CHANGES_SQL),
     (history.current_state_as_of, oracle_sql.CURRENT_STATE_AS_OF_SQL),
     (reports.nps_by_store_week, oracle_sql.NPS_BY_STORE_WEEK_SQL),
+    (landing_log.replayed_batches, oracle_sql.REPLAYED_BATCHES_SQL),
+    (landing_log.survey_version_counts, oracle_sql.SURVEY_VERSION_COUNTS_SQL),
+    (landing_log.select_window, oracle_sql.SELECT_WINDOW_SQL),
+    (landing_log.landing_gaps, oracle_sql.LANDING_GAPS_SQL),
+    (loads.cursor_state, oracle_sql.CURSOR_STATE_SQL),
+    (loads.backfill_windows, oracle_sql.BACKFILL_WINDOWS_SQL),
+    (loads.plan_windows, oracle_sql.PLAN_WINDOWS_SQL),
 ]
 
 
