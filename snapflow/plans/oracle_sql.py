@@ -218,3 +218,81 @@ SELECT source, date_from, least(CAST(date_from + INTERVAL 5 DAY AS DATE), DATE '
 FROM (SELECT source, coalesce("cursor", DATE '2024-01-01') AS date_from FROM state) s
 WHERE date_from <= DATE '2025-01-10'
 """
+
+_CUR = f"({CURRENT_SURVEYS_SQL})"
+_HOURS = "(epoch_us(\"rating_dateTime\") - epoch_us(\"timestamp\")) / 3600000000.0"
+
+LATE_ARRIVALS_SQL = f"""
+WITH first AS (SELECT id, min(datalog) AS first_landed FROM survey_history WHERE id IS NOT NULL GROUP BY id)
+SELECT c.id, c.store_id, c."rating_dateTime", f.first_landed,
+       CAST(floor((epoch_us(f.first_landed) - epoch_us(c."rating_dateTime")) / 86400000000.0) AS INTEGER) AS delay_days
+FROM {_CUR} c JOIN first f ON c.id = f.id
+WHERE c."rating_dateTime" IS NOT NULL
+  AND epoch_us(f.first_landed) - epoch_us(c."rating_dateTime") > 7 * 86400000000
+"""
+
+RESPONSE_DELAY_BY_STORE_SQL = f"""
+SELECT store_id, count(d) AS n, avg(d) AS avg_hours, max(d) AS max_hours
+FROM (SELECT store_id, CASE WHEN "timestamp" IS NOT NULL AND "rating_dateTime" IS NOT NULL THEN {_HOURS} END AS d
+      FROM {_CUR} c) x
+GROUP BY store_id
+"""
+
+REPEAT_DETRACTORS_SQL = f"""
+SELECT customer_id, count(*) AS n_detractor, count(DISTINCT store_id) AS n_stores, max("rating_dateTime") AS last_detractor_at
+FROM {_CUR} c WHERE customer_id IS NOT NULL AND rating_value BETWEEN 0 AND 6
+GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+_PLAIN_AT = ("CASE WHEN regexp_full_match(\"revisions_dateTime\", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+             "THEN CAST(try_strptime(\"revisions_dateTime\", '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AT TIME ZONE 'UTC' END")
+
+REVISION_ACTIVITY_BY_OPERATOR_SQL = f"""
+SELECT "revisions_callOperator", count(*) AS n_revisions, count(DISTINCT satisfaction_survey_id) AS n_surveys,
+       count(revisions_history_rating_new) AS n_rating_edits, min(rev_at) AS first_at, max(rev_at) AS last_at
+FROM (SELECT *, {_PLAIN_AT} AS rev_at FROM ({CURRENT_REVISIONS_SQL}) r) x
+GROUP BY "revisions_callOperator"
+"""
+
+REVISION_TURNAROUND_SQL = f"""
+WITH firsts AS (
+  SELECT satisfaction_survey_id AS id, min(rev_at) AS first_revision_at
+  FROM (SELECT *, {_PLAIN_AT} AS rev_at FROM ({CURRENT_REVISIONS_SQL}) r) x
+  WHERE rev_at IS NOT NULL GROUP BY 1)
+SELECT c.id, c.store_id, f.first_revision_at,
+       (epoch_us(f.first_revision_at) - epoch_us(c."rating_dateTime")) / 3600000000.0 AS hours
+FROM {_CUR} c JOIN firsts f ON c.id = f.id
+WHERE c."rating_dateTime" IS NOT NULL
+"""
+
+_NPS3_AGGS = """
+  count(*) FILTER (WHERE rating_value BETWEEN 0 AND 10) AS valid,
+  count(*) FILTER (WHERE rating_value BETWEEN 9 AND 10) AS promoters,
+  count(*) FILTER (WHERE rating_value BETWEEN 0 AND 6) AS detractors"""
+
+EMPLOYEE_SCORECARD_SQL = f"""
+SELECT store_id, employee_id, valid, nps,
+       CAST(row_number() OVER (PARTITION BY store_id ORDER BY nps DESC, valid DESC, employee_id ASC) AS INTEGER) AS store_rank
+FROM (SELECT store_id, employee_id, valid, {_NPS} FROM (
+        SELECT store_id, employee_id, {_NPS3_AGGS} FROM {_CUR} c
+        WHERE store_id IS NOT NULL AND employee_id IS NOT NULL GROUP BY 1, 2) g
+      WHERE valid >= 5) s
+"""
+
+STORE_MONTH_TREND_SQL = f"""
+SELECT store_id, month, nps, prev_nps, nps - prev_nps AS delta FROM (
+  SELECT store_id, month, nps, lag(nps) OVER (PARTITION BY store_id ORDER BY month) AS prev_nps FROM (
+    SELECT store_id, month, {_NPS} FROM (
+      SELECT store_id, {_MONTH} AS month, {_NPS3_AGGS} FROM {_CUR} c
+      WHERE store_id IS NOT NULL AND "rating_dateTime" IS NOT NULL GROUP BY 1, 2) g
+    WHERE valid >= 1) s) t
+"""
+
+NPS_CUBE_STORE_JOURNEY_SQL = f"""
+SELECT CASE g0 WHEN 0 THEN 'store_journey' WHEN 1 THEN 'store'
+            WHEN 2 THEN 'journey' ELSE 'all' END AS level,
+       store_id, journey, valid, {_NPS}
+FROM (SELECT store_id, journey, grouping(store_id, journey) AS g0, {_NPS3_AGGS}
+      FROM (SELECT store_id, lower(trim(journey)) AS journey, rating_value FROM {_CUR} c) x
+      GROUP BY CUBE (store_id, journey)) y
+"""

@@ -36,6 +36,14 @@ CASES = [
     (loads.cursor_state, oracle_sql.CURSOR_STATE_SQL),
     (loads.backfill_windows, oracle_sql.BACKFILL_WINDOWS_SQL),
     (loads.plan_windows, oracle_sql.PLAN_WINDOWS_SQL),
+    (reports.late_arrivals, oracle_sql.LATE_ARRIVALS_SQL),
+    (reports.response_delay_by_store, oracle_sql.RESPONSE_DELAY_BY_STORE_SQL),
+    (reports.repeat_detractors, oracle_sql.REPEAT_DETRACTORS_SQL),
+    (reports.revision_activity_by_operator, oracle_sql.REVISION_ACTIVITY_BY_OPERATOR_SQL),
+    (reports.revision_turnaround, oracle_sql.REVISION_TURNAROUND_SQL),
+    (reports.employee_scorecard, oracle_sql.EMPLOYEE_SCORECARD_SQL),
+    (reports.store_month_trend, oracle_sql.STORE_MONTH_TREND_SQL),
+    (reports.nps_cube_store_journey, oracle_sql.NPS_CUBE_STORE_JOURNEY_SQL),
 ]
 
 
