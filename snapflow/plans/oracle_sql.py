@@ -296,3 +296,88 @@ FROM (SELECT store_id, journey, grouping(store_id, journey) AS g0, {_NPS3_AGGS}
       FROM (SELECT store_id, lower(trim(journey)) AS journey, rating_value FROM {_CUR} c) x
       GROUP BY CUBE (store_id, journey)) y
 """
+
+
+def _path(base: str, path: str) -> str:
+    out = base
+    for part in path.split("."):
+        out = f"struct_extract({out}, '{part}')" if out else f'"{part}"'
+    return out
+
+
+def _list_text(lst: str) -> str:
+    return (f"CASE WHEN {lst} IS NOT NULL THEN '[' || coalesce(array_to_string("
+            f"list_transform({lst}, lambda x: coalesce(CAST(x AS VARCHAR), 'null')), ', '), '') || ']' END")
+
+
+def _flat(name: str, path: str, kind: str, base: str = "") -> str:
+    if kind == "list":
+        parent, field = path.rsplit(".", 1)
+        lst = f"list_transform({_path(base, parent)}, lambda m: struct_extract(m, '{field}'))" if field == "description" else _path(base, path)
+        return f'{_list_text(lst)} AS "{name}"'
+    if kind == "time":
+        return f'{_time(_path(base, path))} AS "{name}"'
+    return f'{_path(base, path)} AS "{name}"'
+
+
+def _flat_surveys() -> str:
+    from snapflow.survey import SURVEY_COLUMNS
+    return "SELECT " + ", ".join(_flat(n, p, k) for n, p, k in SURVEY_COLUMNS) + " FROM snapshots"
+
+
+def _flat_revisions() -> str:
+    from snapflow.survey import REVISION_ELEMENT_COLUMNS, REVISION_PARENT_COLUMNS
+    parent = ", ".join(_flat(n, p, k) for n, p, k in REVISION_PARENT_COLUMNS)
+    elems = []
+    for n, p, k in REVISION_ELEMENT_COLUMNS:
+        if k == "list" and p.endswith("positive"):
+            elems.append(f'{_list_text(_path("rev", p))} AS "{n}"')
+        else:
+            elems.append(_flat(n, p, k, base="rev"))
+    inner = f"SELECT {parent}, unnest(revisions) AS rev FROM snapshots WHERE len(revisions) > 0"
+    names = ", ".join(f'"{n}"' for n, _, _ in REVISION_PARENT_COLUMNS)
+    return f"SELECT {names}, {', '.join(elems)} FROM ({inner}) e"
+
+
+FLATTEN_SURVEYS_SQL = _flat_surveys()
+FLATTEN_REVISIONS_SQL = _flat_revisions()
+
+CURRENT_FLAT_SNAPSHOTS_SQL = f"""
+SELECT {SURVEY_COLS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER_SQL}) AS rn
+  FROM ({FLATTEN_SURVEYS_SQL}) f) AS ranked
+WHERE rn = 1
+"""
+
+LANDING_BATCH_COUNTS_SQL = f"""
+SELECT dl AS datalog, sum(copies) AS n_rows, count(DISTINCT id) AS n_ids, sum(copies - 1) AS n_duplicates
+FROM (SELECT id, {_time("datalog")} AS dl, count(*) AS copies FROM snapshots GROUP BY {_SNAPSHOT_COLUMNS}) g
+GROUP BY dl
+"""
+
+_LAST_UPDATE = "struct_extract(rating, 'lastUpdate')"
+
+STALE_REFETCHES_SQL = f"""
+WITH s AS (SELECT id, {_time("datalog")} AS datalog, {_time(_LAST_UPDATE)} AS "rating_lastUpdate" FROM snapshots),
+t AS (SELECT DISTINCT * FROM s WHERE id IS NOT NULL AND "rating_lastUpdate" IS NOT NULL),
+b AS (SELECT id, datalog, max(max("rating_lastUpdate")) OVER (PARTITION BY id ORDER BY datalog
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+      FROM s WHERE id IS NOT NULL AND datalog IS NOT NULL GROUP BY id, datalog)
+SELECT t.id, t.datalog, t."rating_lastUpdate", b.newest_before
+FROM t JOIN b ON t.id = b.id AND t.datalog = b.datalog
+WHERE t."rating_lastUpdate" < b.newest_before
+"""
+
+NPS_BY_DAY_ROLLING_SQL = f"""
+WITH c AS (SELECT CAST(timezone('UTC', "rating_dateTime") AS DATE) AS day, rating_value FROM {_CUR} x
+           WHERE "rating_dateTime" IS NOT NULL),
+d AS (SELECT day, {_NPS3_AGGS} FROM c GROUP BY day),
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM c),
+f AS (SELECT cal.day, coalesce(valid, 0) AS valid, coalesce(promoters, 0) AS promoters,
+             coalesce(detractors, 0) AS detractors FROM cal LEFT JOIN d ON cal.day = d.day),
+r AS (SELECT day, valid AS valid_day,
+             CASE WHEN valid > 0 THEN CAST(100.0 AS DOUBLE) * (promoters - detractors) / valid END AS nps_day,
+             sum(valid) OVER w AS v28, sum(promoters) OVER w AS p28, sum(detractors) OVER w AS d28
+      FROM f WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW))
+SELECT day, valid_day, nps_day, CASE WHEN v28 > 0 THEN CAST(100.0 AS DOUBLE) * (p28 - d28) / v28 END AS nps_28d FROM r
+"""

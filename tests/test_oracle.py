@@ -44,6 +44,12 @@ CASES = [
     (reports.employee_scorecard, oracle_sql.EMPLOYEE_SCORECARD_SQL),
     (reports.store_month_trend, oracle_sql.STORE_MONTH_TREND_SQL),
     (reports.nps_cube_store_journey, oracle_sql.NPS_CUBE_STORE_JOURNEY_SQL),
+    (zones.flatten_surveys, oracle_sql.FLATTEN_SURVEYS_SQL),
+    (zones.flatten_revisions, oracle_sql.FLATTEN_REVISIONS_SQL),
+    (zones.refresh_tables, oracle_sql.CURRENT_FLAT_SNAPSHOTS_SQL),
+    (landing_log.landing_batch_counts, oracle_sql.LANDING_BATCH_COUNTS_SQL),
+    (landing_log.stale_refetches, oracle_sql.STALE_REFETCHES_SQL),
+    (reports.nps_by_day_rolling, oracle_sql.NPS_BY_DAY_ROLLING_SQL),
 ]
 
 
