@@ -381,3 +381,103 @@ r AS (SELECT day, valid AS valid_day,
       FROM f WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW))
 SELECT day, valid_day, nps_day, CASE WHEN v28 > 0 THEN CAST(100.0 AS DOUBLE) * (p28 - d28) / v28 END AS nps_28d FROM r
 """
+
+STREAM_REVISION_FEED_SQL = f"""
+WITH cur AS ({CURRENT_FLAT_SNAPSHOTS_SQL})
+SELECT DISTINCT r.* FROM ({FLATTEN_REVISIONS_SQL}) r
+WHERE EXISTS (SELECT 1 FROM cur c WHERE c.id = r.satisfaction_survey_id
+              AND c.datalog = r.satisfaction_survey_datalog
+              AND c."rating_lastUpdate" = r."satisfaction_survey_rating_lastUpdate")
+"""
+
+STREAM_NPS_BY_STORE_SQL = f"""
+SELECT store_id, valid, promoters, detractors, {_NPS} FROM (
+  SELECT store_id, {_NPS3_AGGS} FROM ({CURRENT_FLAT_SNAPSHOTS_SQL}) c GROUP BY store_id) g
+"""
+
+VALIDATE_SNAPSHOTS_SQL = f"""
+WITH g AS (SELECT id, datalog, rating, store, count(*) AS copies FROM snapshots GROUP BY {_SNAPSHOT_COLUMNS}),
+t AS (SELECT
+  coalesce(sum(copies) FILTER (WHERE id IS NULL), 0) AS null_id,
+  coalesce(sum(copies) FILTER (WHERE {_time("datalog")} IS NULL), 0) AS bad_datalog,
+  coalesce(sum(copies) FILTER (WHERE struct_extract(rating, 'dateTime') IS NOT NULL
+                                 AND {_time("struct_extract(rating, 'dateTime')")} IS NULL), 0) AS bad_response_time,
+  coalesce(sum(copies) FILTER (WHERE {_time(_LAST_UPDATE)} IS NULL), 0) AS null_update_time,
+  coalesce(sum(copies) FILTER (WHERE struct_extract(rating, 'value') NOT BETWEEN 0 AND 10), 0) AS score_out_of_range,
+  coalesce(sum(copies) FILTER (WHERE store IS NULL OR struct_extract(store, 'id') IS NULL), 0) AS no_store,
+  coalesce(sum(copies - 1), 0) AS duplicate_row
+  FROM g)
+SELECT rule, CAST(n AS BIGINT) AS n_rows FROM t
+UNPIVOT (n FOR rule IN (null_id, bad_datalog, bad_response_time, null_update_time, score_out_of_range, no_store, duplicate_row))
+"""
+
+QUARANTINE_BAD_SNAPSHOTS_SQL = f"""
+SELECT id, datalog, reasons FROM (
+  SELECT id, datalog, list_filter([
+      CASE WHEN id IS NULL THEN 'null_id' END,
+      CASE WHEN {_time("datalog")} IS NULL THEN 'bad_datalog' END,
+      CASE WHEN struct_extract(rating, 'value') NOT BETWEEN 0 AND 10 THEN 'score_out_of_range' END],
+    lambda r: r IS NOT NULL) AS reasons
+  FROM snapshots) q
+WHERE len(reasons) > 0
+"""
+
+LANDING_LAG_PROFILE_SQL = f"""
+WITH s AS (SELECT id, {_time("datalog")} AS dl, {_time("struct_extract(rating, 'dateTime')")} AS ans FROM snapshots
+           WHERE id IS NOT NULL),
+f AS (SELECT id, min(dl) AS first_landed FROM s WHERE dl IS NOT NULL GROUP BY id),
+a AS (SELECT f.id, f.first_landed, min(s.ans) AS answered FROM f JOIN s ON s.id = f.id AND s.dl = f.first_landed
+      GROUP BY f.id, f.first_landed)
+SELECT CAST(CAST(timezone('UTC', first_landed) AS DATE) - CAST(timezone('UTC', answered) AS DATE) AS INTEGER) AS lag_days,
+       count(*) AS n_surveys
+FROM a GROUP BY 1
+"""
+
+
+def _motive_list(path: str) -> str:
+    descs = f"list_transform({path}, lambda m: lower(trim(struct_extract(m, 'description'))))"
+    return f"list_distinct(list_filter({descs}, lambda d: d IS NOT NULL AND d <> ''))"
+
+
+_CURRENT_MOTIVES = f"""
+SELECT id, store_id, polarity, unnest(motives) AS motive FROM (
+  SELECT c.id, c.store_id, 'negative' AS polarity, {_motive_list("struct_extract(struct_extract(rating, 'motives'), 'negative')")} AS motives
+  FROM cur c UNION ALL
+  SELECT c.id, c.store_id, 'positive', {_motive_list("struct_extract(struct_extract(rating, 'motives'), 'positive')")}
+  FROM cur c) m
+"""
+
+_CURRENT_WITH_LISTS = f"""
+cur AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER_SQL}) AS rn
+  FROM (SELECT {", ".join(_flat(n, p, k) for n, p, k in __import__("snapflow.survey", fromlist=["x"]).SURVEY_COLUMNS)}, rating
+        FROM snapshots) f) r WHERE rn = 1)
+"""
+
+MOTIVE_COUNTS_SQL = f"""
+WITH {_CURRENT_WITH_LISTS}
+SELECT polarity, motive, count(*) AS n_surveys FROM ({_CURRENT_MOTIVES}) x GROUP BY polarity, motive
+"""
+
+MOTIVES_BY_STORE_SQL = f"""
+WITH {_CURRENT_WITH_LISTS}
+SELECT store_id, polarity, motive, count(*) AS n_surveys FROM ({_CURRENT_MOTIVES}) x GROUP BY store_id, polarity, motive
+"""
+
+TOP_NEGATIVE_MOTIVES_PER_STORE_SQL = f"""
+WITH {_CURRENT_WITH_LISTS},
+counts AS (SELECT store_id, motive, count(*) AS n_surveys FROM ({_CURRENT_MOTIVES}) x
+           WHERE polarity = 'negative' GROUP BY store_id, motive),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY store_id ORDER BY n_surveys DESC, motive ASC) AS INTEGER) AS rank
+           FROM counts)
+SELECT store_id, rank, motive, n_surveys FROM ranked WHERE rank <= 3
+"""
+
+MOTIVE_COOCCURRENCE_SQL = f"""
+WITH {_CURRENT_WITH_LISTS},
+neg AS (SELECT id, {_motive_list("struct_extract(struct_extract(rating, 'motives'), 'negative')")} AS ms FROM cur),
+one AS (SELECT id, unnest(ms) AS m FROM neg)
+SELECT a.m AS motive_a, b.m AS motive_b, count(*) AS n_surveys
+FROM one a JOIN one b ON a.id = b.id AND a.m < b.m
+GROUP BY 1, 2
+"""

@@ -22,8 +22,12 @@ def run_sql(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() and abs(v) < 2 ** 53 else round(v, 9)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return pd.Timestamp(v).to_datetime64()
     if isinstance(v, dt.datetime):

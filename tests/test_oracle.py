@@ -50,6 +50,13 @@ CASES = [
     (landing_log.landing_batch_counts, oracle_sql.LANDING_BATCH_COUNTS_SQL),
     (landing_log.stale_refetches, oracle_sql.STALE_REFETCHES_SQL),
     (reports.nps_by_day_rolling, oracle_sql.NPS_BY_DAY_ROLLING_SQL),
+    (landing_log.validate_snapshots, oracle_sql.VALIDATE_SNAPSHOTS_SQL),
+    (landing_log.quarantine_bad_snapshots, oracle_sql.QUARANTINE_BAD_SNAPSHOTS_SQL),
+    (landing_log.landing_lag_profile, oracle_sql.LANDING_LAG_PROFILE_SQL),
+    (landing_log.motive_counts, oracle_sql.MOTIVE_COUNTS_SQL),
+    (landing_log.motives_by_store, oracle_sql.MOTIVES_BY_STORE_SQL),
+    (landing_log.top_negative_motives_per_store, oracle_sql.TOP_NEGATIVE_MOTIVES_PER_STORE_SQL),
+    (landing_log.motive_cooccurrence, oracle_sql.MOTIVE_COOCCURRENCE_SQL),
 ]
 
 
