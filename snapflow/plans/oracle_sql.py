@@ -481,3 +481,35 @@ SELECT a.m AS motive_a, b.m AS motive_b, count(*) AS n_surveys
 FROM one a JOIN one b ON a.id = b.id AND a.m < b.m
 GROUP BY 1, 2
 """
+
+PAGE_COUNTS_SQL = """
+WITH ok AS (
+  SELECT source, date_from, date_to, page, request_id, fetched_at,
+         CASE WHEN try(json_type(body)) = 'OBJECT' AND try(json_type(body, '$.records')) = 'ARRAY'
+              THEN try(json_array_length(body, '$.records')) END AS n_records
+  FROM api_pages WHERE status = 200 AND page IS NOT NULL),
+first AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, date_from, date_to, page ORDER BY fetched_at, request_id) AS rn
+  FROM ok) f WHERE rn = 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source, date_from, date_to ORDER BY page) AS r FROM first),
+done AS (SELECT source, date_from, date_to, count(*) AS pages, sum(n_records) AS records,
+                CAST(min(page) FILTER (WHERE n_records = 0 AND page <= 24 AND r = page) AS INTEGER) AS last_page
+         FROM ranked GROUP BY source, date_from, date_to),
+req AS (SELECT source, date_from, date_to, count(*) AS requests, count(*) FILTER (WHERE status <> 200) AS failed
+        FROM api_pages GROUP BY source, date_from, date_to)
+SELECT req.source, req.date_from, req.date_to, requests, failed,
+       CAST(coalesce(pages, 0) AS BIGINT) AS pages, CAST(coalesce(records, 0) AS BIGINT) AS records,
+       last_page IS NOT NULL AS complete, last_page
+FROM req LEFT JOIN done ON req.source = done.source AND req.date_from = done.date_from AND req.date_to = done.date_to
+"""
+
+ADVANCE_CURSOR_SQL = f"""
+WITH state AS ({CURSOR_STATE_SQL}),
+counts AS ({PAGE_COUNTS_SQL}),
+best AS (SELECT k.source, max(CAST(k.date_to AS DATE)) AS d FROM counts k LEFT JOIN state s ON k.source = s.source
+         WHERE k.complete AND (s."cursor" IS NULL OR CAST(k.date_to AS DATE) >= s."cursor") GROUP BY k.source),
+srcs AS (SELECT source FROM state UNION SELECT source FROM counts)
+SELECT x.source, s."cursor" AS old_cursor, coalesce(b.d, s."cursor") AS new_cursor,
+       s."cursor" IS DISTINCT FROM coalesce(b.d, s."cursor") AS advanced
+FROM srcs x LEFT JOIN state s ON x.source = s.source LEFT JOIN best b ON x.source = b.source
+"""

@@ -57,6 +57,8 @@ CASES = [
     (landing_log.motives_by_store, oracle_sql.MOTIVES_BY_STORE_SQL),
     (landing_log.top_negative_motives_per_store, oracle_sql.TOP_NEGATIVE_MOTIVES_PER_STORE_SQL),
     (landing_log.motive_cooccurrence, oracle_sql.MOTIVE_COOCCURRENCE_SQL),
+    (loads.page_counts, oracle_sql.PAGE_COUNTS_SQL),
+    (loads.advance_cursor, oracle_sql.ADVANCE_CURSOR_SQL),
 ]
 
 
