@@ -15,9 +15,14 @@ SYMBOL = r"[\p{So}\p{Sk}]"
 
 
 def comment_tokens(c: str = "rating_comment"):
-    """Distinct words of a comment plus its distinct pictographic symbols (emoji carry sentiment)."""
+    """Distinct words, adjacent word pairs and pictographic symbols (emoji carry sentiment) of a comment."""
+    parts = F.split(F.lower(F.col(c)), r"[^\p{L}\p{Nd}]+")
+    words = F.filter(parts, lambda w: F.length(w) > 0)
+    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))),
+                        lambda i: F.concat_ws(" ", F.try_element_at(words, i), F.try_element_at(words, i + 1)))
+    pairs = F.filter(pairs, lambda p: F.instr(p, " ") > 0)
     symbols = F.regexp_extract_all(F.col(c), F.lit(f"({SYMBOL})"), 1)
-    return F.array_distinct(F.concat(comment_words(c), symbols))
+    return F.array_distinct(F.concat(comment_words(c), pairs, symbols))
 from snapflow.plans.zones import current_from_history
 from snapflow.session import checkpoint_root, use_utc
 from snapflow.sources.files import read_snapshots
