@@ -9,23 +9,31 @@ from snapflow.functions.scores import is_detractor, is_valid_score
 from snapflow.operators.components import connected_components
 from snapflow.operators.similarity import near_duplicate_pairs
 from snapflow.operators.text_model import score_documents, train_word_weights
-from snapflow.plans.reports import comment_words
+from snapflow.plans.zones import current_from_history
+from snapflow.session import checkpoint_root, use_utc
+from snapflow.sources.files import read_snapshots
 
 SYMBOL = r"[\p{So}\p{Sk}]"
 
 
-def comment_tokens(c: str = "rating_comment"):
-    """Distinct words, adjacent word pairs and pictographic symbols (emoji carry sentiment) of a comment."""
-    parts = F.split(F.lower(F.col(c)), r"[^\p{L}\p{Nd}]+")
-    words = F.filter(parts, lambda w: F.length(w) > 0)
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))),
-                        lambda i: F.concat_ws(" ", F.try_element_at(words, i), F.try_element_at(words, i + 1)))
-    pairs = F.filter(pairs, lambda p: F.instr(p, " ") > 0)
+def word_list(c: str = "rating_comment"):
+    """Lower-cased words of a text in order: maximal runs of Unicode letters or digits."""
+    return F.filter(F.split(F.lower(F.col(c)), r"[^\p{L}\p{Nd}]+"), lambda w: F.length(w) > 0)
+
+
+def comment_tokens(words: str, c: str = "rating_comment"):
+    """Distinct words, adjacent word pairs and pictographic symbols (emoji carry sentiment) of a comment.
+
+    ``words`` names a column already holding :func:`word_list` of the comment, so the text is
+    split once per row.
+    """
+    w = F.col(words)
+    pairs = F.transform(F.arrays_zip(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))),
+                                     F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0)))),
+                        lambda p: F.concat_ws(" ", p.getField("0"), p.getField("1")))
     symbols = F.regexp_extract_all(F.col(c), F.lit(f"({SYMBOL})"), 1)
-    return F.array_distinct(F.concat(comment_words(c), pairs, symbols))
-from snapflow.plans.zones import current_from_history
-from snapflow.session import checkpoint_root, use_utc
-from snapflow.sources.files import read_snapshots
+    return F.array_distinct(F.concat(w, pairs, symbols))
+
 
 MIN_PHONE_DIGITS = 8
 
@@ -71,7 +79,8 @@ def detractor_comment_model(spark: SparkSession, tables_dir: str, folds: int = 5
     use_utc(spark)
     cur = current_from_history(spark, tables_dir)
     docs = (cur.where(F.col("id").isNotNull() & is_valid_score() & F.col("rating_comment").rlike(r"\S"))
-            .select("id", is_detractor().alias("label"), comment_tokens().alias("words")))
+            .select("id", is_detractor().alias("label"), "rating_comment", word_list().alias("__w"))
+            .select("id", "label", comment_tokens("__w").alias("words")))
     held = F.pmod(F.col("id"), F.lit(folds)) == 0
     weights, prior = train_word_weights(docs.where(~held))
     test = docs.where(held)
