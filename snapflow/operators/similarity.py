@@ -51,7 +51,8 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     norm = norm.where(F.size("w") >= min_words)
     texts = norm.select("t", "w").distinct().select("t", shingles(F.col("w"), k).alias("sh"))
     texts = texts.withColumn("tid", F.xxhash64("t"))
-    sig = texts.select("tid", "sh", minhash(F.transform("sh", lambda s: F.xxhash64(s)), bands * rows).alias("mh"))
+    hashed = texts.select("tid", "sh", F.transform("sh", lambda s: F.xxhash64(s)).alias("hs"))
+    sig = hashed.select("tid", "sh", minhash(F.col("hs"), bands * rows).alias("mh"))
     banded = sig.select("tid", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)))).alias("band", "bucket"))
