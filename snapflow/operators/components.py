@@ -1,39 +1,60 @@
-"""Connected components of a bipartite graph of entities and shared attribute values.
+"""Connected components in a number of rounds that grows with the logarithm of the longest chain.
 
-Links are never expanded into entity pairs: an attribute value shared by many entities is one
-node with one edge per entity, so a very common e-mail or phone costs edges linear in its
-entities. Labels (the least entity id of the component) propagate entity -> value -> entity
-by grouped minimums, which combine map-side, and a pointer-jumping step lets labels skip
-along chains. Each round is checkpointed so lineage stays short.
+Edges are rewired by alternating two steps: the large step links every larger neighbour of a
+node to the node's least neighbour, the small step does the same for its smaller neighbours.
+Paths halve in length while components stay connected, until each component is a star around
+its least node. There is no round limit: the loop ends when a round changes nothing.
+
+Every step is written to the shared work folder and read back, so the next plan starts from
+stored rows with fresh sizes, a lost executor costs one step, and a node with very many edges
+meets its minimum in a join of two plain scans, which adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from snapflow.session import stored
+
+
+def _minimum(edges: DataFrame, key: str, other: str) -> DataFrame:
+    """Stored ``(key, m)``: the least ``other`` linked to each ``key``."""
+    return stored(edges.groupBy(key).agg(F.min(other).alias("m")), "components")
+
+
+def star_links(links: DataFrame, entity: str, value: str) -> DataFrame:
+    """Edges ``(u, v)`` joining all entities of a value to the least of them.
+
+    A value shared by n entities gives n edges, never n² pairs.
+    """
+    links = stored(links.select(F.col(entity).alias("u"), F.col(value).alias("value"))
+                   .where(F.col("u").isNotNull() & F.col("value").isNotNull()), "components")
+    return links.join(_minimum(links, "value", "u"), "value").select("u", F.col("m").alias("v"))
+
 
-def connected_components(edges: DataFrame, entity: str = "entity", value: str = "value",
-                         max_rounds: int = 100) -> DataFrame:
-    """Component label (least entity in the component) of every entity in ``edges``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` of every node that has an edge to another node; ``label`` is the least
+    node of its component.
 
-    ``edges`` holds distinct ``(entity, value)`` links; entities without links should be added
-    by the caller with a null value. Returns ``(entity, label)``.
+    ``edges`` holds ``u`` and ``v`` of one orderable type, in any direction; repeated edges,
+    loops and edges with a null end change nothing.
     """
-    e = edges.select(F.col(entity).alias("n"), F.col(value).alias("v")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    linked = e.where(F.col("v").isNotNull())
-    for _ in range(max_rounds):
-        value_label = linked.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        via_values = linked.join(value_label, "v").groupBy("n").agg(F.min("vl").alias("best"))
-        stepped = (labels.join(via_values, "n", "left")
-                   .select("n", F.least("label", F.coalesce("best", "label")).alias("label")))
-        # Pointer jumping: adopt the label of the current label's own entity.
-        jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.n"), "left")
-                  .select(F.col("a.n").alias("n"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    ends = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u <> v")
+    edges, before = stored(ends.distinct(), "components"), None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        large = (both.where("v > u").join(_minimum(both, "u", "v"), "u")
+                 .select(F.col("v").alias("u"), F.least("m", "u").alias("v")))
+        edges = stored(large.distinct(), "components")
+        least = _minimum(edges, "u", "v")
+        small = (edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(least.select("u", "m")))
+        seen = Observation()
+        edges = stored(small.distinct().observe(seen, F.count(F.lit(1)).alias("n"),
+                                                F.expr("bit_xor(xxhash64(u, v))").alias("digest")), "components")
+        if seen.get == before:
             break
-    return labels.select(F.col("n").alias(entity), "label")
+        before = seen.get
+    roots = edges.select(F.col("v").alias("node")).distinct().withColumn("label", F.col("node"))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).union(roots)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.scores import is_detractor, is_valid_score
-from snapflow.operators.components import connected_components
+from snapflow.operators.components import connected_components, star_links
 from snapflow.operators.similarity import near_duplicate_pairs
 from snapflow.operators.text_model import score_documents, train_word_weights
 from snapflow.plans.zones import current_from_history
-from snapflow.session import checkpoint_root, use_utc
+from snapflow.session import stored, use_utc
 from snapflow.sources.files import read_snapshots
 
 SYMBOL = r"[\p{So}\p{Sk}]"
@@ -45,23 +45,27 @@ def identity_links(snapshots: DataFrame) -> DataFrame:
     c = c.where(F.col("customer_id").isNotNull())
     email = F.lower(F.trim("e"))
     digits = F.regexp_replace("p", r"[^0-9]", "")
-    values = F.array(
+    values = F.array_compact(F.array(
         F.when(email != "", F.concat(F.lit("email:"), email)),
         F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.concat(F.lit("phone:"), digits)),
         F.when(F.col("cpf").isNotNull(), F.concat(F.lit("cpf:"), F.col("cpf").cast("string"))),
-    )
-    # Every id keeps one null link so ids without any attribute still form their own cluster.
-    return c.select("customer_id", F.explode(F.array_union(values, F.array(F.lit(None).cast("string")))).alias("value")).distinct()
+    ))
+    return c.select("customer_id", F.explode(values).alias("value")).distinct()
 
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer ids grouped transitively through a shared e-mail, phone or taxpayer number."""
+    """Customer ids grouped transitively through a shared e-mail, phone or taxpayer number.
+
+    Ids without any link to another id form a cluster of their own.
+    """
     use_utc(spark)
-    checkpoint_root(spark)
-    links = identity_links(read_snapshots(spark, tables_dir))
-    labels = connected_components(links, "customer_id", "value")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    snapshots = read_snapshots(spark, tables_dir)
+    labels = connected_components(star_links(identity_links(snapshots), "customer_id", "value"))
+    ids = snapshots.select(F.col("customer.id").alias("customer_id")).where("customer_id is not null").distinct()
+    clusters = stored(ids.join(labels, F.col("customer_id") == F.col("node"), "left")
+                      .select("customer_id", F.coalesce("label", "customer_id").alias("cluster_id")), "identities")
+    sizes = stored(clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "identities")
+    return clusters.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
 
 
 def comment_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def builder(app_name: str = "snapflow", master: str | None = None) -> SparkSession.Builder:
@@ -56,6 +56,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/snapflow-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new run folder of the job ``name`` and read back.
+
+    Later plans start from the stored rows: nothing is computed twice, sizes are known, and
+    lost executors cost no more than the steps since the write.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
