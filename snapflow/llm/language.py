@@ -165,7 +165,7 @@ def predicted(spark: SparkSession, text: Column, model: Model | None) -> Column:
 
     ``lang_pred`` is ``und`` for texts without a letter, null ones included, and if there is no
     model. ``accepted`` is false for these and for texts unlike any language learned: a cost per
-    character above 1.5 times the typical one plus six deviations of its mean.
+    character above 1.5 times the typical one plus 1 nat and six deviations of its mean.
     """
     shared = spark.sparkContext.broadcast(model)  # bounded by the sample it was learned from
 
@@ -184,7 +184,7 @@ def predicted(spark: SparkSession, text: Column, model: Model | None) -> Column:
                 continue
             mean = cost / size
             best = int(np.argmin(mean))
-            limit = 1.5 * model.typical[best] + 6 * model.spread[best] / np.sqrt(size)
+            limit = 1 + 1.5 * model.typical[best] + 6 * model.spread[best] / np.sqrt(size)
             rows.append((model.languages[best], float(1 / np.exp((mean[best] - mean) * min(size, 100)).sum()), bool(mean[best] <= limit)))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "accepted"])
 

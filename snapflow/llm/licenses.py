@@ -17,7 +17,7 @@ from snapflow.session import table_path
 
 K = 2
 MAX_SHIFT = 3
-MIN_VOTES = 3
+MIN_VOTES = 2
 MIN_COVERAGE = 0.8
 
 # Phrases whose words must stand next to each other, with the label each gives.
