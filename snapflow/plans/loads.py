@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapflow.operators import cursors
@@ -81,13 +81,14 @@ def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.page_counts(_pages(spark, tables_dir))
 
 
-def land_pages(pages: DataFrame, landing_dir: str, control_dir: str, now: dt.datetime) -> DataFrame:
+def land_pages(pages: DataFrame, landing_dir: str, control_dir: str, now: dt.datetime,
+               cursor_log: DataFrame | None = None) -> DataFrame:
     """Append the records of complete windows to the landing log, then advance the cursors.
 
     Landed lines go to ``landing_dir`` as JSON Lines partitioned by UTC ingest day; the cursor
     rows are appended only after the landing append succeeded, so a stop between the two
     re-lands the same window with the same stamp (at-least-once, absorbed downstream).
-    Returns the landed records read back from a staged copy.
+    ``cursor_log`` holds the cursors so far. Returns the landed records read back from a staged copy.
     """
     landed = api.land_windows(pages)
     staged = overwrite_parquet(landed, f"{control_dir}/staging/landed_records")
@@ -96,9 +97,14 @@ def land_pages(pages: DataFrame, landing_dir: str, control_dir: str, now: dt.dat
                 landing_dir, partition_by=["ingest_date"])
     report = api.page_counts(pages)
     overwrite_parquet(report, f"{control_dir}/load_report")
-    done = report.where(F.col("complete")).select("source", F.to_date("date_to").alias("date_to"))
-    advanced = done.groupBy("source").agg(F.max("date_to").alias("d")).select(
-        "source", F.date_format("d", "yyyy-MM-dd").alias("last_process"), F.lit(now).cast("timestamp").alias("written_at"))
+    # The cursor stops at the first window that failed and never moves back.
+    failed = F.min(F.when(~F.col("complete"), F.to_date("date_from"))).over(Window.partitionBy("source"))
+    done = (report.withColumn("failed", failed).where(F.col("complete") & (F.col("failed").isNull() | (F.to_date("date_from") < F.col("failed"))))
+            .groupBy("source").agg(F.max(F.to_date("date_to")).alias("d")))
+    if cursor_log is not None:
+        at = cursors.cursor_state(cursor_log).select("source", "cursor")
+        done = done.join(at, "source", "left").where(F.col("cursor").isNull() | (F.col("d") > F.col("cursor")))
+    advanced = done.select("source", F.date_format("d", "yyyy-MM-dd").alias("last_process"), F.lit(now).cast("timestamp").alias("written_at"))
     append_parquet(advanced, f"{control_dir}/cursor_log")
     return staged
 
@@ -112,7 +118,7 @@ def land_increment(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     use_utc(spark)
     out = out_dir or run_dir(spark, "land")
-    return land_pages(_pages(spark, tables_dir), f"{out}/landing", f"{out}/control", now)
+    return land_pages(_pages(spark, tables_dir), f"{out}/landing", f"{out}/control", now, _cursor_log(spark, tables_dir))
 
 
 def pages_to_trusted(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -120,7 +126,7 @@ def pages_to_trusted(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """API pages -> landing log -> raw zone -> trusted zone; returns the trusted survey table."""
     use_utc(spark)
     out = out_dir or run_dir(spark, "pages-to-trusted")
-    land_pages(_pages(spark, tables_dir), f"{out}/landing", f"{out}/control", now)
+    land_pages(_pages(spark, tables_dir), f"{out}/landing", f"{out}/control", now, _cursor_log(spark, tables_dir))
     lines = spark.read.text(f"{out}/landing").select(F.col("value").alias("line"))
     snapshots = overwrite_parquet(parse_lines(lines, keep=()), f"{out}/staging/snapshots")
     trusted, _ = refresh_from_snapshots(snapshots, out, publish=False)

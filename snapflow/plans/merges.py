@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapflow.functions.times import parse_time, utc_date
 from snapflow.operators import flatten, merge, versions
 from snapflow.plans.zones import build_trusted, revision_history, survey_history
-from snapflow.session import run_dir, use_utc
+from snapflow.session import run_dir, stored, use_utc
 from snapflow.sources.files import overwrite_parquet, read_snapshots
 from snapflow.survey import REVISION_COLUMN_NAMES, SURVEY_COLUMN_NAMES
 
@@ -25,7 +25,7 @@ def _survey_order():
 
 def _merge_revisions(spark: SparkSession, rev_path: str, winners: DataFrame, candidates: DataFrame, staging: str,
                      buckets: int) -> None:
-    """Replace the revisions of ``winners`` (changed current versions) by the distinct matching candidates."""
+    """Replace the revisions of ``winners`` (current versions) by the distinct matching candidates."""
     changed_ids = winners.select("id").where(F.col("id").isNotNull())
     prior = (merge.read_bucketed(spark, rev_path)
              .join(changed_ids.withColumnRenamed("id", "satisfaction_survey_id"), "satisfaction_survey_id", "left_semi"))
@@ -38,12 +38,15 @@ def merge_batch(spark: SparkSession, state_dir: str, surveys: DataFrame, revisio
                 buckets: int = merge.DEFAULT_BUCKETS) -> None:
     """Merge one batch of flat survey versions and their revisions into the trusted tables.
 
-    Ids whose current version changed get their revisions replaced by the distinct revisions
-    matching the new current version; other ids keep theirs.
+    Every id of the batch gets the distinct revisions matching its current version, read back
+    from the survey table. So a merge that stopped between the two tables can be repeated, even
+    though the repeat changes no survey.
     """
     tag = uuid.uuid4().hex[:8]
-    winners = merge.upsert_latest(spark, f"{state_dir}/surveys", surveys, "id", _survey_order(),
-                                  f"{state_dir}/_staging/{tag}/surveys", buckets)
+    merge.upsert_latest(spark, f"{state_dir}/surveys", surveys, "id", _survey_order(),
+                        f"{state_dir}/_staging/{tag}/surveys", buckets)
+    touched = surveys.select("id").union(revisions.select("satisfaction_survey_id")).where("id is not null").distinct()
+    winners = merge.read_bucketed(spark, f"{state_dir}/surveys").select(*SURVEY_COLUMN_NAMES).join(touched, "id", "left_semi")
     _merge_revisions(spark, f"{state_dir}/revisions", winners, revisions,
                      f"{state_dir}/_staging/{tag}/revisions", buckets)
 
@@ -97,30 +100,30 @@ def stage_landing_by_day(snapshots: DataFrame, landing_dir: str) -> DataFrame:
 
 def refresh_incrementally(spark: SparkSession, landing_dir: str, state_dir: str, days_per_run: int = 1,
                           buckets: int = merge.DEFAULT_BUCKETS) -> None:
-    """Bring the trusted tables up to date with the landing days not processed yet.
+    """Bring the trusted tables up to date with the load batches not processed yet.
 
     Each run reads only its days' partitions of the landing log plus the stored tables, merges
-    them, and then appends the last processed day to the run log. A stopped run is redone from
-    the last recorded day; merging the same rows again changes nothing.
+    the load batches not merged yet, and then appends these to the run log; a batch that lands
+    later on a day already processed is merged by the next call. A stopped run is redone:
+    merging the same rows again changes nothing.
     """
-    log_path = f"{state_dir}/processed_days"
-    done_until = None
-    if _exists(spark, log_path):
-        done_until = spark.read.parquet(log_path).agg(F.max("day")).first()[0]
+    log_path = f"{state_dir}/processed_batches"
     landing = spark.read.parquet(landing_dir)
-    days_q = landing.select("ingest_date").distinct()
-    if done_until is not None:
-        days_q = days_q.where(F.col("ingest_date") > F.lit(done_until))
-    days = sorted(r[0] for r in days_q.where(F.col("ingest_date").isNotNull()).collect())
+    pending = landing.where("ingest_date is not null").select("ingest_date", "datalog").distinct()
+    if _exists(spark, log_path):
+        pending = pending.join(spark.read.parquet(log_path), ["ingest_date", "datalog"], "left_anti")
+    pending = stored(pending, "pending-batches")
+    days = sorted(r[0] for r in pending.select("ingest_date").distinct().collect())
     for i in range(0, len(days), days_per_run):
-        run_days = days[i:i + days_per_run]
-        batch = landing.where(F.col("ingest_date").isin(run_days)).drop("ingest_date")
+        in_run = F.col("ingest_date").isin(days[i:i + days_per_run])
+        batches = pending.where(in_run)
+        batch = landing.where(in_run).join(batches, ["ingest_date", "datalog"], "left_semi").drop("ingest_date")
         surveys, revisions = flatten.flatten_surveys(batch), flatten.flatten_revisions(batch)
-        if not _exists(spark, f"{state_dir}/surveys"):
+        if not _exists(spark, f"{state_dir}/revisions/_SUCCESS"):  # also after a first run that stopped between the tables
             init_state(spark, state_dir, surveys, revisions, buckets)
         else:
             merge_batch(spark, state_dir, surveys, revisions, buckets)
-        spark.createDataFrame([(run_days[-1],)], "day date").write.mode("append").parquet(log_path)
+        batches.write.mode("append").parquet(log_path)
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

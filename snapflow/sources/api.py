@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = "source string, date_from string, date_to string, page int, status int, fetched_at timestamp, body string"
-RETRYABLE = {429, 500, 502, 503, 504}
+RETRYABLE = {429, *range(500, 600)}  # too many requests, server and network errors
 
 
 class PagingError(RuntimeError):

@@ -33,16 +33,6 @@ def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_parquet(spark, table_path(tables_dir, "snapshots"), SNAPSHOT_SCHEMA)
 
 
-def infer_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON documents as rows, with one schema inferred over the whole batch (an extra pass)."""
-    return spark.read.json(path)
-
-
-def scan_json(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT_SCHEMA) -> DataFrame:
-    """JSON Lines under a fixed schema: unknown members ignored, missing or mistyped ones null."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-
-
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """A landing folder of JSON Lines files as ``(file, line)`` rows, one per line of text.
 
@@ -52,11 +42,6 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
 
-def scan_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """Headerless delimited text as string columns ``_c0``, ``_c1``, ..."""
-    return spark.read.csv(path, sep=sep, header=False)
-
-
 def compact(df: DataFrame, files: int | None = None) -> DataFrame:
     """Set the output file count; without a count let adaptive execution balance the files."""
     if files is None:
@@ -81,14 +66,6 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-def append_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Add a batch to a JSON Lines log, keeping earlier batches."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.json(path)
-
-
 def append_text(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add one-string-column rows as lines of text, keeping earlier files."""
     writer = df.write.mode("append")
@@ -97,23 +74,14 @@ def append_text(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.text(path)
 
 
-def overwrite_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
-    """Replace a headerless delimited dataset."""
-    df.write.mode("overwrite").csv(path, sep=sep, header=False)
-
-
-def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace the catalog table ``name`` with ``df``, stored at ``path``; returns the table."""
-    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def publish_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point the catalog table ``name`` at the Parquet dataset already written at ``path``.
 
     Only catalog metadata changes: the previous definition is dropped (its files stay where
     they are) and the name is bound to the new files, so publishing costs no data copy.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} owns its files; dropping it would delete them")
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
