@@ -35,7 +35,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     counts for nothing and keeps its lines. All columns of ``docs`` come back; ones named like the counts are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    digest = F.transform(F.split(text, "\n", -1), lambda x: F.when(F.char_length(line_key(x)) >= min_chars, F.unhex(F.md5(line_key(x)))))
+    keys = F.transform(F.split(text, "\n", -1), line_key)
+    digest = F.transform(keys, lambda k: F.when(F.char_length(k) >= min_chars, F.unhex(F.md5(k))))
     lines = stored(docs.where("doc_id is not null")
                    .select("doc_id", F.xxhash64(text).alias("version"), F.posexplode(digest).alias("position", "key"))
                    .where("key is not null"), "line-dedup")
