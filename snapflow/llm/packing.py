@@ -23,13 +23,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from snapflow.llm.numbering import numbered
 from snapflow.session import stored, table_path
 
 SEQUENCE = 2048
 SEPARATOR = 0
+#: How the vocabulary marks tokens that end a word.
+WORD_END = "</w>"
 CACHED_WORDS = 300_000
 BRANCHES = 1_000
 
@@ -162,6 +164,9 @@ class _WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        names = self.tokenizer.get_vocab()
+        self.final = np.zeros(max(names.values()) + 1, bool)
+        self.final[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
 
     def ids(self, text: str) -> bytes:
         if any(t in text for t in self.special) or any(t in text.lower() for t in self.special):
@@ -172,11 +177,29 @@ class _WordIds(dict):
             self.clear()
             new = list(set(words))
         for at in range(0, len(new), 10_000):
-            batch = new[at:at + 10_000]
-            for word, e in zip(batch, self.tokenizer.encode_batch_fast([w.decode() for w in batch], add_special_tokens=False)):
-                self[word] = np.array(e.ids, "<u4").tobytes()
+            self._add(new[at:at + 10_000])
         return b"".join(map(self.__getitem__, words))
 
+    def _add(self, words: list[bytes]) -> None:
+        """Encode new words; those of letters alone as one text, which takes half the time.
+
+        Every word gives one word-final token or more. If there are as many as words, each word
+        gave one, and the text is cut after them.
+        """
+        texts = {word: word.decode() for word in words}
+        plain = [word for word, text in texts.items() if text.isalpha()]
+        ids = np.array(self._encoded([" ".join(map(texts.get, plain))])[0].ids, np.dtype("<u4"))
+        ends = (4 * np.flatnonzero(self.final[ids]) + 4).tolist()
+        if len(ends) == len(plain):
+            joined = ids.tobytes()
+            self.update((word, joined[i:j]) for word, i, j in zip(plain, [0, *ends], ends))
+        others = [word for word in words if word not in self]
+        for word, e in zip(others, self._encoded([texts[word] for word in others])):
+            self[word] = np.array(e.ids, "<u4").tobytes()
+
+    def _encoded(self, texts: list[str]) -> list[Encoding]:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
 
 @lru_cache(maxsize=2)
 def _word_ids(path: str) -> _WordIds:
