@@ -3,7 +3,7 @@
 A table is stored partitioned by ``bucket = pmod(xxhash64(key), n)``. A merge reads only the
 buckets a batch touches (the touched-bucket list has at most ``n`` rows, so broadcasting it
 is bounded), resolves them, stages the result, and replaces just those bucket folders with
-dynamic partition overwrite. Untouched buckets are never rewritten. Choose the bucket count
+dynamic partition overwrite. Adaptive execution splits large buckets over several write tasks. Untouched buckets are never rewritten. Choose the bucket count
 so that one bucket holds roughly a gigabyte: a merge rewrites whole buckets. The survey table and its
 revision table use the same hash, so a survey and its revisions live in the same bucket.
 """
@@ -45,7 +45,7 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BU
     rows = df.withColumn(MARKER, F.lit(False)).withColumn(BUCKET, bucket_of(key, buckets))
     all_buckets = spark.range(buckets).select(F.col("id").cast("int").alias(BUCKET))
     out = rows.unionByName(_markers(spark, rows, all_buckets))
-    out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    out.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
@@ -60,15 +60,15 @@ def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame, touched: D
     Rows computed from the target table itself are staged first (``staging``); rows already read
     from a staged copy are written directly (``staging=None``).
     """
+    if staging is not None:
+        rows.write.mode("overwrite").parquet(staging)
+        rows = spark.read.parquet(staging)
     data_cols = [c for c in rows.columns if c not in (BUCKET, MARKER)]
     present = rows.select(BUCKET).distinct()
     empty = touched.join(present, BUCKET, "left_anti")
     out = rows.select(*data_cols, F.lit(False).alias(MARKER), BUCKET)
     out = out.unionByName(_markers(spark, out, empty))
-    if staging is not None:
-        out.write.mode("overwrite").parquet(staging)
-        out = spark.read.parquet(staging)
-    (out.repartition(BUCKET).write.mode("overwrite")
+    (out.hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 

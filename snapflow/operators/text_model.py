@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.operators.aggregates import with_total
+from snapflow.session import stored
 
 
 def train_word_weights(docs: DataFrame, words: str = "words", label: str = "label", alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
@@ -29,7 +30,8 @@ def train_word_weights(docs: DataFrame, words: str = "words", label: str = "labe
     w = with_total(counts, prior.select("n_pos", "n_neg"))
     weight = (F.log((F.col("c_pos") + alpha) / (F.col("n_pos") + 2 * alpha))
               - F.log((F.col("c_neg") + alpha) / (F.col("n_neg") + 2 * alpha)))
-    return w.select("word", weight.alias("weight")), prior
+    # Stored, so that adaptive execution can split the join on a word that most documents hold.
+    return stored(w.select("word", weight.alias("weight")), "word-weights"), prior
 
 
 def score_documents(docs: DataFrame, weights: DataFrame, prior: DataFrame, key: str = "id",

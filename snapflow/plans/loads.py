@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from snapflow.plans.landing_lines import parse_lines
 from snapflow.plans.zones import refresh_from_snapshots
 from snapflow.session import run_dir, use_utc
 from snapflow.sources import pages as api
-from snapflow.sources.files import append_parquet, append_text, overwrite_parquet, read_table
+from snapflow.sources.api import paged_source
+from snapflow.sources.files import append_parquet, append_text, overwrite_parquet, path_exists, read_table
 from snapflow.sources.landing import value_kind, widest_kind
 
 # Clock of the scheduled run the planning jobs reproduce: 2025-01-10 12:00 UTC.
@@ -82,21 +84,23 @@ def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_pages(pages: DataFrame, landing_dir: str, control_dir: str, now: dt.datetime,
-               cursor_log: DataFrame | None = None) -> DataFrame:
+               cursor_log: DataFrame | None = None, work_dir: str | None = None) -> DataFrame:
     """Append the records of complete windows to the landing log, then advance the cursors.
 
     Landed lines go to ``landing_dir`` as JSON Lines partitioned by UTC ingest day; the cursor
     rows are appended only after the landing append succeeded, so a stop between the two
     re-lands the same window with the same stamp (at-least-once, absorbed downstream).
-    ``cursor_log`` holds the cursors so far. Returns the landed records read back from a staged copy.
+    ``cursor_log`` holds the cursors so far. The staged records and the load report go to
+    ``work_dir`` (``control_dir`` by default). Returns the landed records read back from the staged copy.
     """
+    work_dir = work_dir or control_dir
     landed = api.land_windows(pages)
-    staged = overwrite_parquet(landed, f"{control_dir}/staging/landed_records")
+    staged = overwrite_parquet(landed, f"{work_dir}/staging/landed_records")
     append_text(staged.select(F.col("record").alias("value"),
                               F.date_format("datalog", "yyyy-MM-dd").alias("ingest_date")),
                 landing_dir, partition_by=["ingest_date"])
     report = api.page_counts(pages)
-    overwrite_parquet(report, f"{control_dir}/load_report")
+    overwrite_parquet(report, f"{work_dir}/load_report")
     # The cursor stops at the first window that failed and never moves back.
     failed = F.min(F.when(~F.col("complete"), F.to_date("date_from"))).over(Window.partitionBy("source"))
     done = (report.withColumn("failed", failed).where(F.col("complete") & (F.col("failed").isNull() | (F.to_date("date_from") < F.col("failed"))))
@@ -121,6 +125,31 @@ def land_increment(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return land_pages(_pages(spark, tables_dir), f"{out}/landing", f"{out}/control", now, _cursor_log(spark, tables_dir))
 
 
+def load_from_api(spark: SparkSession, url: str, source: str, root: str, now: dt.datetime,
+                  **options: str) -> DataFrame | None:
+    """One scheduled load of the API account ``source``: its next window is fetched, landed and ticked off.
+
+    The window starts at the account's cursor in ``root/control/cursor_log``. All responses are
+    stored in a folder of this run before anything is landed, so the API is read once. A day that
+    cannot be paged to its end fails the load: nothing is landed and the cursor stays where it
+    was. ``options`` are those of :func:`snapflow.sources.api.paged_source`. Returns the landed
+    records, or None when the cursor lies after today.
+    """
+    use_utc(spark)
+    control = f"{root}/control"
+    log = spark.createDataFrame([(source, None, None)], "source string, last_process string, written_at timestamp")
+    if path_exists(spark, f"{control}/cursor_log"):
+        log = log.unionByName(spark.read.parquet(f"{control}/cursor_log"))
+    state = cursors.cursor_state(log.where(F.col("source") == source))
+    window = cursors.plan_windows(state, cursors.today_at_offset(now)).first()  # one account has one next window
+    if window is None:
+        return None
+    run = f"{root}/runs/{source}-{window.date_from}-{uuid.uuid4().hex[:12]}"
+    fetched = paged_source(spark, url, source, str(window.date_from), str(window.date_to), **options)
+    pages = overwrite_parquet(fetched.withColumn("request_id", F.monotonically_increasing_id()), f"{run}/pages")
+    return land_pages(pages, f"{root}/landing", control, now, log, run)
+
+
 def pages_to_trusted(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      now: dt.datetime = RUN_AT) -> DataFrame:
     """API pages -> landing log -> raw zone -> trusted zone; returns the trusted survey table."""

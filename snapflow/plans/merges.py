@@ -12,7 +12,7 @@ from snapflow.functions.times import parse_time, utc_date
 from snapflow.operators import flatten, merge, versions
 from snapflow.plans.zones import build_trusted, revision_history, survey_history
 from snapflow.session import run_dir, stored, use_utc
-from snapflow.sources.files import overwrite_parquet, read_snapshots
+from snapflow.sources.files import append_parquet, overwrite_parquet, path_exists, read_snapshots
 from snapflow.survey import REVISION_COLUMN_NAMES, SURVEY_COLUMN_NAMES
 
 # Ingest time splitting the history into the stored state and the new batch: 2024-07-01 UTC.
@@ -86,12 +86,6 @@ def upsert_current_revisions(spark: SparkSession, tables_dir: str, out_dir: str
     return merge.read_bucketed(spark, f"{out}/revisions").select(*REVISION_COLUMN_NAMES)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def stage_landing_by_day(snapshots: DataFrame, landing_dir: str) -> DataFrame:
     """The landing log laid out by UTC ingest day, so a run reads only its own day's files."""
     day = utc_date(parse_time("datalog"))
@@ -110,7 +104,7 @@ def refresh_incrementally(spark: SparkSession, landing_dir: str, state_dir: str,
     log_path = f"{state_dir}/processed_batches"
     landing = spark.read.parquet(landing_dir)
     pending = landing.where("ingest_date is not null").select("ingest_date", "datalog").distinct()
-    if _exists(spark, log_path):
+    if path_exists(spark, log_path):
         pending = pending.join(spark.read.parquet(log_path), ["ingest_date", "datalog"], "left_anti")
     pending = stored(pending, "pending-batches")
     days = sorted(r[0] for r in pending.select("ingest_date").distinct().collect())
@@ -119,7 +113,7 @@ def refresh_incrementally(spark: SparkSession, landing_dir: str, state_dir: str,
         batches = pending.where(in_run)
         batch = landing.where(in_run).join(batches, ["ingest_date", "datalog"], "left_semi").drop("ingest_date")
         surveys, revisions = flatten.flatten_surveys(batch), flatten.flatten_revisions(batch)
-        if not _exists(spark, f"{state_dir}/revisions/_SUCCESS"):  # also after a first run that stopped between the tables
+        if not path_exists(spark, f"{state_dir}/revisions/_SUCCESS"):  # also after a first run that stopped between the tables
             init_state(spark, state_dir, surveys, revisions, buckets)
         else:
             merge_batch(spark, state_dir, surveys, revisions, buckets)
@@ -151,22 +145,27 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, out_dir: str | Non
 STEPS = ("land", "raw", "trusted")
 
 
-def run_daily(spark: SparkSession, landing_batch: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+def run_daily(spark: SparkSession, landing_batch: DataFrame, root: str, run: str,
+              source: str = "surveys") -> tuple[DataFrame, DataFrame]:
     """The daily run: land, raw rebuild, trusted rebuild, each step after the previous succeeded.
 
-    Every step ends by writing its marker; a restarted run skips steps whose marker exists and
-    resumes at the first unfinished one. Landing appends the batch with its original stamp (a
+    Every step ends by writing its marker under the name ``run``, such as the day; a restarted run
+    skips steps whose marker exists and resumes at the first unfinished one. The cursor of
+    ``source`` is written after the batch has landed. Landing appends the batch with its original stamp (a
     replay only adds exact copies); raw and trusted are full rebuilds, and the trusted pair is
     written into a new version folder that a pointer switches to in one step.
     """
     def done(step: str) -> bool:
-        return _exists(spark, f"{root}/_markers/{step}")
+        return path_exists(spark, f"{root}/_markers/{run}/{step}")
 
     def mark(step: str) -> None:
-        spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(f"{root}/_markers/{step}")
+        spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(f"{root}/_markers/{run}/{step}")
 
     if not done("land"):
-        landing_batch.write.mode("append").parquet(f"{root}/landing")
+        append_parquet(landing_batch, f"{root}/landing")
+        append_parquet(landing_batch.agg(F.max(utc_date(parse_time("datalog"))).alias("day")).select(
+            F.lit(source).alias("source"), F.date_format("day", "yyyy-MM-dd").alias("last_process"),
+            F.current_timestamp().alias("written_at")), f"{root}/control/cursor_log")
         mark("land")
     if not done("raw"):
         snaps = spark.read.parquet(f"{root}/landing")
@@ -193,6 +192,6 @@ def daily_run_resume(spark: SparkSession, tables_dir: str, out_dir: str | None =
     use_utc(spark)
     out = out_dir or run_dir(spark, "daily")
     snaps = read_snapshots(spark, tables_dir)
-    run_daily(spark, snaps, out)
-    trusted, _ = run_daily(spark, snaps, out)
+    run_daily(spark, snaps, out, "first")
+    trusted, _ = run_daily(spark, snaps, out, "first")
     return trusted

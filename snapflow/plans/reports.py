@@ -6,6 +6,8 @@ so a survey counts once, with its latest answer, however often it was re-fetched
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -280,15 +282,17 @@ def detractor_comment_terms(spark: SparkSession, tables_dir: str, top: int = 50)
     return best.select(F.row_number().over(w).alias("rank"), "word", "n_comments")
 
 
-def masked_current_surveys(spark: SparkSession, tables_dir: str, salt: str = "snapflow") -> DataFrame:
+def masked_current_surveys(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Current surveys without personal data; e-mails become stable pseudonyms.
 
-    The pseudonym is a SHA-256 digest of the trimmed, lower-cased address with a salt, so equal
-    addresses map to equal pseudonyms and the address itself never appears.
+    The pseudonym is a SHA-256 digest of a secret key and the trimmed, lower-cased address, so
+    equal addresses map to equal pseudonyms and nobody without the key can test an address. Pass
+    the same ``key`` each time to keep pseudonyms across runs; without one, each run draws its own.
     """
+    key = key or secrets.token_hex(32)
     cur = _current(spark, tables_dir)
     norm = F.lower(F.trim(F.col("customer_email")))
-    pseudo = F.when(norm != "", F.concat(F.lit("anon-"), F.sha2(F.concat(F.lit(salt + ":"), norm), 256)))
+    pseudo = F.when(norm != "", F.concat(F.lit("anon-"), F.sha2(F.concat(F.lit(key + ":"), norm), 256)))
     cols = []
     for c in cur.columns:
         if c in ("customer_cpf", "customer_name", "customer_phone"):

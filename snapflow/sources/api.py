@@ -7,8 +7,10 @@ requests (network errors, 5xx, 429) are retried a bounded number of times with b
 that does not reach an empty page within ``max_pages`` requests fails the read with a clear
 error, so nothing is landed and no cursor moves.
 
-The secret token is read on the executors from the environment variable named by the
-``token_env`` option; it never travels in options, plans or error messages.
+``params`` is a JSON object of further request parameters. Secrets are read on the executors
+from environment variables and never travel in options, plans or error messages: ``token_env``
+names the variable with a bearer token, and the JSON objects ``secret_params`` and
+``secret_headers`` map parameter and header names to variables.
 
 ``transport=file`` reads recorded responses from ``<url>/<day>/<page>.json`` instead of HTTP.
 """
@@ -61,6 +63,9 @@ class SurveyApiReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         return [DayPartition(d) for d in _days(self.options["date_from"], self.options["date_to"])]
 
+    def _secrets(self, option: str) -> dict[str, str]:
+        return {name: os.environ[variable] for name, variable in json.loads(self.options.get(option, "{}")).items()}
+
     def _request(self, day: str, page: int) -> tuple[int, str]:
         o = self.options
         if o.get("transport", "http") == "file":
@@ -70,8 +75,8 @@ class SurveyApiReader(DataSourceReader):
             with open(path, encoding="utf-8") as f:
                 return 200, f.read()
         params = {"date_from": day, "date_to": day, "page": page, "rows_limit": o.get("rows_limit", "9999999"),
-                  "order_by": "older"}
-        req = urllib.request.Request(f"{o['url']}?{urllib.parse.urlencode(params)}")
+                  "order_by": "older"} | json.loads(o.get("params", "{}")) | self._secrets("secret_params")
+        req = urllib.request.Request(f"{o['url']}?{urllib.parse.urlencode(params)}", headers=self._secrets("secret_headers"))
         token = os.environ.get(o.get("token_env", ""), "")
         if token:
             req.add_header("Authorization", f"Bearer {token}")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from snapflow.survey import SNAPSHOT_SCHEMA
 
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 INTEGRAL_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
@@ -41,8 +42,45 @@ def is_object(v: Column) -> Column:
 
 
 def parse_snapshot(line: Column, schema: T.StructType = SNAPSHOT_SCHEMA) -> Column:
-    """A JSON line as a snapshot struct; a line that is not a JSON object gives all-null fields."""
-    return F.from_json(line, schema, {"mode": "PERMISSIVE"})
+    """A JSON line as a snapshot struct; a line that is not one complete JSON object gives all-null fields.
+
+    A value of the wrong kind is null. In a list of objects, each element is parsed by itself, so
+    a bad one becomes null and costs no other.
+    """
+    return _object(F.when(is_single_object(line), line), schema)
+
+
+def is_single_object(line: Column) -> Column:
+    """The line holds one JSON object and nothing else.
+
+    Text after the object could close a list or an object around it, but not both.
+    """
+    in_list = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}")))
+    return line.rlike(r"^\s*\{") & (in_list == 1) & (F.size(in_object) == 1)
+
+
+def _object(text: Column, schema: T.StructType) -> Column:
+    parsed = F.from_json(text, _lists_as_text(schema), JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda x: _with_elements(x, schema))[0]  # parsed once, though used for every member
+
+
+def _lists_as_text(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with lists of objects read as lists of JSON texts."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _lists_as_text(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+        return T.ArrayType(T.StringType())
+    return dtype
+
+
+def _with_elements(value: Column, dtype: T.DataType) -> Column:
+    """A value read by :func:`_lists_as_text`, with the elements of its lists parsed."""
+    if _lists_as_text(dtype).simpleString() == dtype.simpleString():
+        return value
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda x: _object(F.when(x.startswith("{"), x), dtype.elementType))
+    return F.when(value.isNotNull(), F.struct(*[_with_elements(value[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
 
 
 def _member(v: Column, name: str) -> Column:

@@ -67,3 +67,22 @@ def test_widest_kind(spark):
                .select("m", landing.widest_kind(F.col("k")).alias("t")))
     assert {r.m: r.t for r in members.collect()} == {
         "x": "bigint", "y": "double", "z": "string", "w": "string", "v": "array", "u": "string"}
+
+
+def test_only_one_complete_object_gives_values(spark):
+    whole = ['{"id": 1}', ' {"id": 1, "id_list": [1, {"a": "}]"}]} ']
+    broken = ['{"id": 1} trailing', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}', '{"id": 1}] {"id": 2}', '{"id": 1}} {', "{'id': 1}",
+              '{"id": 1, "amount": NaN}', '[{"id": 1}]', '{"id": 1', "1", "null", "nothing"]
+    lines = spark.createDataFrame([("f", line) for line in whole + broken], "file string, line string")
+    assert [r.id for r in parse_lines(lines).collect()] == [1] * len(whole) + [None] * len(broken)
+    assert [r.reason for r in classify_lines(lines).collect()] == [None] * len(whole) + ["malformed"] * len(broken)
+
+
+def test_a_bad_list_element_costs_only_itself(spark):
+    line = ('{"id": 1, "revisions": [{"callOperator": "a"}, 5, {"callOperator": "b", "history": {"motives": {"negative": [7, {"description": "late"}]}}}],'
+            ' "rating": {"value": 3, "motives": {"negative": [{"description": "slow"}, "text", null]}}}')
+    row = parse_lines(spark.createDataFrame([("f", line)], "file string, line string")).first()
+    assert [r and r.callOperator for r in row.revisions] == ["a", None, "b"]
+    assert [m and m.description for m in row.revisions[2].history.motives.negative] == [None, "late"]
+    assert [m and m.description for m in row.rating.motives.negative] == ["slow", None, None]
+    assert row.rating.value == 3
