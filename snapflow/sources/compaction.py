@@ -19,8 +19,8 @@ def compact_dataset(spark: SparkSession, path: str, files: int, fmt: str = "parq
     """Rewrite the dataset at ``path`` as exactly ``files`` files with the same rows.
 
     The new files are written completely to a staging folder first; only then is the old folder
-    moved aside (kept, not deleted) and the staging folder moved into place, so readers see
-    either the old or the new complete dataset. Returns a reader of the rewritten dataset.
+    moved aside (kept, not deleted) and the staging folder moved into place. Between these two
+    renames the path does not exist, so run it while nobody reads. Returns a reader of the rewritten dataset.
     """
     tag = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{tag}"
