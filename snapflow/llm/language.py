@@ -3,8 +3,8 @@
 One interpolated Kneser-Ney model per language is learned from labelled texts. Its n-grams are
 stored as sorted arrays of 64-bit hashes, shared by all languages, with a column of logarithmic
 probabilities for each. A text gets the language whose model has the lowest cross-entropy per
-character; a text that even the best model finds far stranger than texts of its language are is
-rejected.
+character. What texts of a language cost is measured on labelled texts that its model did not
+learn from; a text that even the best model finds stranger than those is rejected.
 """
 
 from __future__ import annotations
@@ -26,6 +26,12 @@ DISCOUNT = 0.75
 #: Bounds of the labelled sample: texts per language, and characters of a text that can be in it.
 SAMPLE_TEXTS = 600
 SAMPLE_CHARS = 20_000
+#: One in so many different labelled texts is kept out of the counts, to measure what new texts cost.
+KEPT_OUT = 5
+#: Texts it takes to measure limits at all, and to measure the tail of a language's costs by itself.
+FEW_TEXTS, MANY_TEXTS = 20, 100
+#: Deviations of its mean that a short text may cost more than a long one.
+DEVIATIONS = 3
 PIECE = 1 << 20
 BLANK = 32
 UNKNOWN = "und"
@@ -64,6 +70,7 @@ class Model:
     top: tuple[np.ndarray, np.ndarray]              # highest order: hashes, cross-entropy per language
     typical: np.ndarray                             # cross-entropy of texts of each language
     spread: np.ndarray                              # its deviation for a single character
+    limit: np.ndarray                               # most that long texts of each language may cost
 
     def costs(self, codes: np.ndarray) -> np.ndarray:
         """Summed negative logarithmic probability of a text under each language's model."""
@@ -75,6 +82,20 @@ class Model:
         rare = np.flatnonzero(~seen)
         return total + self.rare_costs(np.stack([codes[rare + i] for i in range(ORDER)])).sum(axis=0)
 
+    def text_costs(self, text: str | None) -> tuple[np.ndarray, int]:
+        """:meth:`costs` of a whole text and the number of its n-grams, 0 without a letter."""
+        total, size = np.zeros(len(self.languages)), 0
+        for start in range(0, len(text or ""), PIECE):  # bounded memory for very long texts
+            codes = letters_of(text[start:start + PIECE])
+            if len(codes) > 2:
+                codes = codes if len(codes) >= ORDER else np.concatenate([codes, [np.uint64(BLANK)] * (ORDER - len(codes))])
+                total, size = total + self.costs(codes), size + len(codes) - ORDER + 1
+        return total, size
+
+    def leeway(self, language: int, size: int) -> float:
+        """What a text of ``size`` n-grams may cost above the limit, as short texts vary more."""
+        return DEVIATIONS * self.spread[language] / np.sqrt(size)
+
     def rare_costs(self, grams: np.ndarray) -> np.ndarray:
         """Costs of n-grams (one per column), worked out from the lowest order up."""
         chance = np.full((grams.shape[1], len(self.languages)), 1e-5)
@@ -124,7 +145,7 @@ def fit(counts: pd.DataFrame, languages: list[str]) -> Model:
         grams.insert(0, _table(languages, level, "gram", "share", 0.0))
         contexts.insert(0, _table(languages, total, "context", "rest", 1.0))
         level = level.assign(gram=level["gram"].str[1:]).groupby(["lang", "gram"]).size().rename("n").reset_index()
-    model = Model(languages, grams, contexts, (np.zeros(1, np.uint64), np.zeros((1, len(languages)))), np.zeros(0), np.zeros(0))
+    model = Model(languages, grams, contexts, (np.zeros(1, np.uint64), np.zeros((1, len(languages)))), *[np.zeros(0)] * 3)
     every = np.array([[ord(c) for c in g] for g in counts["gram"].unique()], np.uint64).reshape(-1, ORDER).T
     keys, costs = _column_hashes(every), model.rare_costs(every)
     order = np.argsort(keys)
@@ -134,18 +155,40 @@ def fit(counts: pd.DataFrame, languages: list[str]) -> Model:
     means = {lang: np.average(g["cost"], weights=g["n"]) for lang, g in own.groupby("lang")}
     model.typical = np.array([means[x] for x in languages])
     model.spread = np.array([np.sqrt(np.average((own["cost"][own["lang"] == x] - means[x]) ** 2, weights=own["n"][own["lang"] == x])) for x in languages])
+    model.limit = 1 + 1.5 * model.typical  # wide, until it is measured
     return model
 
 
+def measured_limits(model: Model, costs: pd.DataFrame) -> np.ndarray:
+    """Limits from ``costs`` (``lang``, ``cost``) of texts the model did not learn from, without their leeway.
+
+    A text may cost twice as much above the median as 99% of its language's texts do. A language
+    with few texts takes this distance from the texts of all languages; one without any, or a
+    model with few texts in all, keeps the wide limit.
+    """
+    above = costs["cost"] - costs.groupby("lang")["cost"].transform("median")
+    limits = model.limit.copy()
+    for i, lang in enumerate(model.languages):
+        own = costs["lang"] == lang
+        if own.any() and len(costs) >= FEW_TEXTS:
+            limits[i] = costs["cost"][own].median() + 2 * above[own if own.sum() >= MANY_TEXTS else slice(None)].quantile(0.99)
+    return limits
+
+
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> Model | None:
     """Models of all values of ``lang`` in ``labelled`` (``doc_id``, ``text``, ``lang``); None without any.
 
     Each language learns from up to ``sample_texts`` whole texts of at most ``sample_chars``
-    characters, chosen by a hash of their ids.
+    characters, chosen by a hash of their ids; about a quarter as many more measure its limit.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") <= sample_chars) & F.col("text").rlike(r"\p{L}"))
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = stored(usable.select("doc_id", "lang", F.row_number().over(draw).alias("draw")).where(F.col("draw") <= sample_texts).drop("draw"), "language")
+    most = sample_texts * KEPT_OUT // (KEPT_OUT - 1)
+    chosen = stored(usable.select("doc_id", "lang", F.row_number().over(draw).alias("draw")).where(F.col("draw") <= most), "language")
+    # Copies of a text stay on one side; the first text is always learned, so no language is lost.
+    kept_out = (F.col("draw") > 1) & (F.pmod(F.xxhash64("text"), F.lit(KEPT_OUT)) == 0)
+    sample = stored(usable.join(F.broadcast(chosen), ["doc_id", "lang"])  # a bounded number of rows per language
+                    .select("lang", "text", kept_out.alias("kept_out")), "language")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter = Counter()
@@ -155,17 +198,31 @@ def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: i
                 found.update((lang, letters[i:i + ORDER]) for i in range(len(letters) - ORDER + 1))
         yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["lang", "gram", "n"])
 
-    counts = (usable.join(F.broadcast(chosen), ["doc_id", "lang"])  # at most sample_texts rows per language
-              .select("lang", "text").mapInPandas(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    return fit(counts, sorted(counts["lang"].unique())) if len(counts) else None
+    counts = (sample.where("not kept_out").select("lang", "text").mapInPandas(count, "lang string, gram string, n long")
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    if not len(counts):
+        return None
+    model = fit(counts, sorted(counts["lang"].unique()))
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for lang, text in zip(batch["lang"], batch["text"]):
+                (costs, size), i = shared.value.text_costs(text), shared.value.languages.index(lang)
+                rows.append((lang, costs[i] / size - shared.value.leeway(i, size)))
+            yield pd.DataFrame(rows, columns=["lang", "cost"])
+
+    model.limit = measured_limits(model, sample.where("kept_out").select("lang", "text").mapInPandas(measure, "lang string, cost double").toPandas())
+    return model
 
 
 def predicted(spark: SparkSession, text: Column, model: Model | None) -> Column:
     """Struct of ``lang_pred``, ``score`` (0 to 1) and ``accepted`` for a text column.
 
     ``lang_pred`` is ``und`` for texts without a letter, null ones included, and if there is no
-    model. ``accepted`` is false for these and for texts unlike any language learned: a cost per
-    character above 1.5 times the typical one plus 1 nat and six deviations of its mean.
+    model. ``accepted`` is false for these and for texts unlike any language learned: their cost per
+    character is above the limit of the best language and the leeway of short texts.
     """
     shared = spark.sparkContext.broadcast(model)  # bounded by the sample it was learned from
 
@@ -173,19 +230,13 @@ def predicted(spark: SparkSession, text: Column, model: Model | None) -> Column:
     def identify(texts: pd.Series) -> pd.DataFrame:
         model, rows = shared.value, []
         for text in texts:
-            cost, size = 0.0, 0
-            for start in range(0, len(text or "") if model else 0, PIECE):  # bounded memory for very long texts
-                codes = letters_of(text[start:start + PIECE])
-                if len(codes) > 2:
-                    codes = codes if len(codes) >= ORDER else np.concatenate([codes, [np.uint64(BLANK)] * (ORDER - len(codes))])
-                    cost, size = cost + model.costs(codes), size + len(codes) - ORDER + 1
+            cost, size = model.text_costs(text) if model else (0.0, 0)
             if not size:
                 rows.append((UNKNOWN, 0.0, False))
                 continue
             mean = cost / size
             best = int(np.argmin(mean))
-            limit = 1 + 1.5 * model.typical[best] + 6 * model.spread[best] / np.sqrt(size)
-            rows.append((model.languages[best], float(1 / np.exp((mean[best] - mean) * min(size, 100)).sum()), bool(mean[best] <= limit)))
+            rows.append((model.languages[best], float(1 / np.exp((mean[best] - mean) * min(size, 100)).sum()), bool(mean[best] <= model.limit[best] + model.leeway(best, size))))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "accepted"])
 
     return identify(text)

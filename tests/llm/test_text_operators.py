@@ -65,6 +65,17 @@ def test_language_on_held_out_documents(spark):
     assert np.mean([r.accepted for r in got]) > 0.99
 
 
+def test_texts_of_a_language_not_learned_are_rejected(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").where("lang is not null")
+    languages = [r.lang for r in docs.select("lang").distinct().collect()]
+    for left_out in languages:
+        model = language.learn(docs.where((F.col("lang") != left_out) & ~language.held_out()))
+        p = language.predicted(spark, F.col("text"), model)["accepted"]
+        share = {r.other: r.share for r in docs.where(language.held_out() | (F.col("lang") == left_out)).select((F.col("lang") == left_out).alias("other"), p.cast("int").alias("p"))
+                 .groupBy("other").agg(F.avg("p").alias("share")).collect()}
+        assert share[True] < 0.05 and share[False] > 0.98, (left_out, share)
+
+
 def test_language_of_odd_texts(spark):
     model = language.learn(spark.createDataFrame([(1, "the cat and the hat " * 50, "en"), (2, "der hund und das haus " * 50, "de"), (3, "x", None)], "doc_id long, text string, lang string"))
     texts = [None, "", "12 !?", "THE cat", "das Haus " * 20_000, "zqxj kvwq " * 30]  # made up
