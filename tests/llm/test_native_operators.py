@@ -33,6 +33,27 @@ def test_license_notice_with_changed_words(spark):
     assert got[2].labels == "" and got[2].score == 0
 
 
+def test_notices_of_related_licenses_are_told_apart(spark):
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+    texts = {
+        "This work is licensed under the GNU General Public License version 2": "gpl",
+        "This work is licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "This work is licensed under the GNU General Public License (GPL), version 3": "gpl,gpl-3.0",
+        "This work is licensed under the GNU General Public License v3": "gpl,gpl-3.0",
+        "This work is licensed under the GNU Lesser General Public License version 3": "",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        free.format("Lesser General"): "",
+        free.format("General"): "gpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1": "",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0": "mpl-2.0",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+    }
+    rows = [(i, text, *[None] * 5) for i, text in enumerate(texts)]
+    got = {r.doc_id: r.labels for r in licenses.license_labels(frame(spark, rows)).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_shards_are_exact_and_keep_all_rows(spark):
     rows = frame(spark).repartition(5)
     got = sharding.shuffled_shards(rows, shards=7).collect()
