@@ -43,7 +43,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents' tokens and their places in training sequences."""
+    """Pieces of the documents with their token ids and their places in training sequences."""
     return packing.packed_pieces(docs)
 
 

@@ -230,12 +230,14 @@ def token_pieces(docs: DataFrame, path: str | None = None, size: int = SEQUENCE)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Place of every piece of every document in sequences of ``SEQUENCE`` tokens."""
-    return packed_pieces(spark.read.parquet(table_path(tables_dir, "documents")), path)
+    """Place of every piece of every document in sequences of ``SEQUENCE`` tokens, with a checksum of its ids."""
+    pieces = packed_pieces(spark.read.parquet(table_path(tables_dir, "documents")), path)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def packed_pieces(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Pieces of ``docs`` with a checksum of their ids and their place in a sequence."""
-    pieces = token_pieces(docs, path).select("doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
-                                             F.crc32("ids").alias("ids_crc32"))
-    return packed(pieces)
+    """Pieces of ``docs`` with their token ids, their ``length`` and their place in a sequence.
+
+    The ids of a sequence's pieces, joined in the order of ``offset``, are the sequence.
+    """
+    return packed(token_pieces(docs, path).withColumn("length", (F.octet_length("ids") / 4).cast("long")))

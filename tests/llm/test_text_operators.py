@@ -126,15 +126,15 @@ def test_bpe_columns_round_trip(spark):
     assert all(r.back == (r.text or "") for r in rows)
 
 
-def test_packing_places_every_token_once(spark):
+def test_packing_places_every_token_once(spark, tmp):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     got = packing.packed_pieces(frame(spark)).collect()
     expected, sequences = Counter(), defaultdict(list)
     for r in made_up():
         ids = np.array([*library.encode(r[1] or "", add_special_tokens=False).ids, 0], "<u4")
         for i in range(0, len(ids), 2048):
-            expected[r[0], i // 2048, i, len(ids[i:i + 2048]), zlib.crc32(ids[i:i + 2048].tobytes())] += 1
-    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == expected
+            expected[r[0], i // 2048, i, len(ids[i:i + 2048]), ids[i:i + 2048].tobytes()] += 1
+    assert Counter((r.doc_id, r.piece, r.start, r.length, bytes(r.ids)) for r in got) == expected
     for r in got:
         sequences[r.sequence_id].append((r.offset, r.length))
     for places in sequences.values():
@@ -142,6 +142,9 @@ def test_packing_places_every_token_once(spark):
         assert [at for at, _ in sorted(places)] == ends[:-1].tolist() and ends[-1] <= 2048
     assert len(sequences) <= -(-sum(r.length for r in got) // 2048) + 1
     assert packing.packed_pieces(frame(spark, [])).count() == 0
+    frame(spark).write.parquet(tmp + "/documents.parquet")
+    assert Counter((*tuple(r)[:4], r.ids_crc32) for r in packing.packed_documents(spark, tmp).collect()) == Counter(
+        {(*key[:4], zlib.crc32(key[4])): n for key, n in expected.items()})
 
 
 def test_packing_plan_reaches_the_bound():
