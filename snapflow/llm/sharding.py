@@ -80,7 +80,7 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``size`` is the text's UTF-8 bytes plus one, ``text_crc32`` its checksum (0 for no text).
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = spark.read.parquet(table_path(tables_dir, "documents")).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffled_shards(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
+    return shuffled_shards(docs).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                                         F.lit(None).cast("int").alias("grown_shard"))

@@ -1,6 +1,7 @@
 """Licenses, shards, quality rules and line removal against plain Python."""
 
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -67,6 +68,16 @@ def test_shards_are_exact_and_keep_all_rows(spark):
     assert sharding.shuffled_shards(frame(spark, [])).count() == 0
 
 
+def test_documents_go_to_their_shards_with_their_texts(spark, tmp, monkeypatch):
+    shuffled, seen = sharding.shuffled_shards, []
+    monkeypatch.setattr(sharding, "shuffled_shards", lambda rows: seen.append(shuffled(rows)) or seen[0])
+    frame(spark).write.parquet(tmp + "/documents.parquet")
+    got = sharding.sharded_documents(spark, tmp).collect()
+    assert Counter((r.doc_id, r.text) for r in seen[0].collect()) == Counter(r[:2] for r in made_up())
+    assert Counter((r.doc_id, r["size"], r.text_crc32) for r in got) == Counter(
+        (r[0], len((r[1] or "").encode()) + 1, zlib.crc32((r[1] or "").encode())) for r in made_up())
+
+
 def test_counts_follow_the_hypergeometric_distribution():
     rng = np.random.default_rng(0)
     drawn = np.array([sharding.hypergeometric(rng, 30, 70, 20) for _ in range(20_000)])
