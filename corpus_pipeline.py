@@ -23,8 +23,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that labelled documents teach; texts without a letter go."""
+    """Documents in a language that labelled documents teach; texts without a letter go.
+
+    Without any labelled document there is nothing to tell languages by, and all others stay.
+    """
     model = language.learn(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.predicted(spark, F.col("text"), model)["accepted"])
 
 

@@ -23,9 +23,9 @@ from snapflow.session import stored, table_path
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Bounds of the labelled sample: texts per language, and characters of a text that can be in it.
+#: Bounds of the labelled sample per language: texts, and characters after which no more texts are taken.
 SAMPLE_TEXTS = 600
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 12_000_000
 #: One in so many different labelled texts is kept out of the counts, to measure what new texts cost.
 KEPT_OUT = 5
 #: Texts it takes to measure limits at all, and to measure the tail of a language's costs by itself.
@@ -178,13 +178,17 @@ def measured_limits(model: Model, costs: pd.DataFrame) -> np.ndarray:
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> Model | None:
     """Models of all values of ``lang`` in ``labelled`` (``doc_id``, ``text``, ``lang``); None without any.
 
-    Each language learns from up to ``sample_texts`` whole texts of at most ``sample_chars``
-    characters, chosen by a hash of their ids; about a quarter as many more measure its limit.
+    Each language learns from up to ``sample_texts`` whole texts of any length, chosen by a hash of
+    their ids; about a quarter as many more measure its limit. No text is added once the others
+    have ``sample_chars`` characters, so every language has one at least.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") <= sample_chars) & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     most = sample_texts * KEPT_OUT // (KEPT_OUT - 1)
-    chosen = stored(usable.select("doc_id", "lang", F.row_number().over(draw).alias("draw")).where(F.col("draw") <= most), "language")
+    drawn = usable.select("doc_id", "lang", F.char_length("text").alias("size"), F.row_number().over(draw).alias("draw")).where(F.col("draw") <= most)
+    earlier = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = stored(drawn.withColumn("earlier", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+                    .where(F.col("earlier") < sample_chars).select("doc_id", "lang", "draw"), "language")
     # Copies of a text stay on one side; the first text is always learned, so no language is lost.
     kept_out = (F.col("draw") > 1) & (F.pmod(F.xxhash64("text"), F.lit(KEPT_OUT)) == 0)
     sample = stored(usable.join(F.broadcast(chosen), ["doc_id", "lang"])  # a bounded number of rows per language
@@ -194,8 +198,9 @@ def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: i
         found: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                letters = "".join(map(chr, letters_of(text).tolist()))
-                found.update((lang, letters[i:i + ORDER]) for i in range(len(letters) - ORDER + 1))
+                for start in range(0, len(text), PIECE):  # bounded memory for very long texts
+                    letters = "".join(map(chr, letters_of(text[start:start + PIECE]).tolist()))
+                    found.update((lang, letters[i:i + ORDER]) for i in range(len(letters) - ORDER + 1))
         yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["lang", "gram", "n"])
 
     counts = (sample.where("not kept_out").select("lang", "text").mapInPandas(count, "lang string, gram string, n long")
