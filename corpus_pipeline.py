@@ -39,12 +39,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of every group of near duplicates.
+    """The row with the least ``doc_id`` of every group of near duplicates, whether ids are unique or not.
 
-    Rows with one ``doc_id`` are one document and stay together; rows without an id stay.
+    A row without an id stays only if its whole group has none.
     """
-    groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BITS)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "near-duplicates")  # the numbers last once written
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")
+    groups = simhash.near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BITS)
+    copies = groups.where("doc_id.row_number <> component_id.row_number").select("doc_id.row_number")
+    return rows.join(copies, "row_number", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,3 +13,11 @@ def test_long_labelled_texts_teach_their_language(spark):
 def test_texts_stay_if_no_language_is_labelled(spark):
     docs = frame(spark, [(i, text, *[None] * 5) for i, text in enumerate(["the cat", "12 !?", None, "\u00df"])])
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 3]
+
+
+def test_one_row_of_every_group_of_copies_stays(spark):
+    a, b, c = ("one two three four five six", "seven eight nine ten eleven twelve", "red green blue white black grey")
+    rows = [(1, a), (1, a), (None, a), (2, a), (2, b), (None, c), (None, c)]
+    docs = frame(spark, [(i, text, *[None] * 5) for i, text in rows])
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in got) == sorted([(a, 1), (b, 2), (c, None)])
