@@ -1 +1 @@
-"""Readers and writers: Parquet, JSON Lines, delimited text and catalog tables."""
+"""Readers and writers: Parquet, JSON Lines and catalog tables."""
