@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import parse_date
@@ -65,17 +65,19 @@ def backfill_windows(cursors: DataFrame, today: dt.date, span_days: int = SPAN_D
         F.least(F.date_add("date_from", span_days), t).alias("date_to"))
 
 
-def advance_cursors(cursors: DataFrame, completed: DataFrame) -> DataFrame:
-    """New cursor per source: the latest completed ``date_to`` not before the old cursor.
+def advance_cursors(cursors: DataFrame, windows: DataFrame) -> DataFrame:
+    """New cursor per source: the latest ``date_to`` reached before its first failed window.
 
-    ``completed`` has ``(source, date_to)`` of windows landed in full; a source with none keeps
-    its cursor. Sources of either input appear once.
+    ``windows`` has ``(source, date_from, date_to, complete)``. Those that end after the old cursor count,
+    in the order of their dates; without one, the cursor stays. Sources of either input appear once.
     """
     c = cursors.select("source", F.col("cursor").alias("old_cursor"))
-    best = (completed.join(c, "source", "left")
-            .where(F.col("old_cursor").isNull() | (F.col("date_to") >= F.col("old_cursor")))
-            .groupBy("source").agg(F.max("date_to").alias("__best")))
-    out = c.join(best, "source", "full")
-    new = F.coalesce(F.col("__best"), F.col("old_cursor"))
-    return out.select("source", "old_cursor", new.alias("new_cursor"),
-                      (~F.col("old_cursor").eqNullSafe(new)).alias("advanced"))
+    ahead = windows.join(c, "source", "left").where(F.col("old_cursor").isNull() | (F.col("date_to") > F.col("old_cursor")))
+    place = F.struct("date_from", "date_to")
+    failed = F.min(F.when(~F.col("complete"), place)).over(Window.partitionBy("source"))
+    best = (ahead.withColumn("failed", failed).where(F.col("failed").isNull() | (place < F.col("failed")))
+            .groupBy("source").agg(F.max("date_to").alias("best")))
+    sources = c.select("source").union(windows.select("source")).distinct()
+    new = F.coalesce("best", "old_cursor")
+    return sources.join(c, "source", "left").join(best, "source", "left").select(
+        "source", "old_cursor", new.alias("new_cursor"), (~F.col("old_cursor").eqNullSafe(new)).alias("advanced"))

@@ -9,6 +9,7 @@ from snapflow.operators import flatten
 from snapflow.session import run_dir, use_utc
 from snapflow.sources import landing
 from snapflow.sources.files import overwrite_parquet, read_landing_folder, read_table
+from snapflow.sources.mending import checked_lines
 from snapflow.survey import REVISION_TABLE, SNAPSHOT_SCHEMA, SURVEY_TABLE
 
 
@@ -94,3 +95,19 @@ def raw_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out = out_dir or run_dir(spark, "raw")
     surveys, _ = rebuild_raw_from_lines(_lines(spark, tables_dir), out)
     return surveys
+
+
+def recover_quarantined_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Surveys of the landed lines whose wrongly typed values could all be mended.
+
+    The raw survey and revision datasets are rebuilt with the mended lines in place of the incomplete
+    rows they gave before. Lines that cannot be mended stay in quarantine, and in the raw zone as
+    complete as their values allow.
+    """
+    out = out_dir or run_dir(spark, "recover-lines")
+    checked = overwrite_parquet(_lines(spark, tables_dir).withColumn("checked", checked_lines(F.col("line"))).select("file", "line", "checked.*"),
+                                f"{out}/staging/checked_lines")
+    overwrite_parquet(checked.where("reason is not null and mended is null").select("file", "line", "reason"), f"{out}/quarantine/landed_lines")
+    rebuild_raw_from_lines(checked.select("file", F.coalesce("mended", "line").alias("line")), out)
+    mended = checked.where("mended is not null").select(F.col("mended").alias("line"))
+    return flatten.flatten_surveys(parse_lines(mended, keep=()))

@@ -9,7 +9,9 @@ from snapflow.functions.times import parse_time, utc_date
 from snapflow.operators import batches, flatten, versions
 from snapflow.operators.motives import explode_motives, motive_pairs, normalized_motives
 from snapflow.session import run_dir, use_utc
+from snapflow.sources.compaction import compact_dataset
 from snapflow.sources.files import overwrite_parquet, read_snapshots
+from snapflow.sources.versioned import publish
 from snapflow.survey import SURVEY_COLUMN_NAMES, SURVEY_TABLE
 
 
@@ -163,11 +165,9 @@ def encode_snapshots_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_landing(spark: SparkSession, tables_dir: str, files: int = 8, out_dir: str | None = None) -> DataFrame:
     """Rewrite the landing log into exactly ``files`` files and return the rows read back."""
-    from snapflow.sources.compaction import compact_dataset
-    out = out_dir or run_dir(spark, "compact")
-    landing = f"{out}/landing"
-    overwrite_parquet(_snapshots(spark, tables_dir), landing)
-    return compact_dataset(spark, landing, files)
+    root = f"{out_dir or run_dir(spark, 'compact')}/landing"
+    publish(spark, root, {"snapshots": _snapshots(spark, tables_dir)})
+    return compact_dataset(spark, root, "snapshots", files)
 
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:

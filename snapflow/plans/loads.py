@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.operators import cursors
@@ -48,9 +48,9 @@ def backfill_windows(spark: SparkSession, tables_dir: str, now: dt.datetime = RU
     return cursors.backfill_windows(state, cursors.today_at_offset(now))
 
 
-def _completed_windows(pages: DataFrame) -> DataFrame:
-    counts = api.page_counts(pages)
-    return counts.where(F.col("complete")).select("source", F.to_date("date_to").alias("date_to"))
+def _windows(page_counts: DataFrame) -> DataFrame:
+    """Requested windows with their dates, and whether each was paged to its end."""
+    return page_counts.select("source", F.to_date("date_from").alias("date_from"), F.to_date("date_to").alias("date_to"), "complete")
 
 
 def advance_cursor(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -62,7 +62,7 @@ def advance_cursor(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     out = out_dir or run_dir(spark, "cursor")
     log = _cursor_log(spark, tables_dir)
-    moved = cursors.advance_cursors(cursors.cursor_state(log), _completed_windows(_pages(spark, tables_dir)))
+    moved = cursors.advance_cursors(cursors.cursor_state(log), _windows(page_counts(spark, tables_dir)))
     moved = overwrite_parquet(moved, f"{out}/staging/advanced")
     log_path = f"{out}/control/cursor_log"
     overwrite_parquet(log, log_path)
@@ -84,7 +84,7 @@ def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_pages(pages: DataFrame, landing_dir: str, control_dir: str, now: dt.datetime,
-               cursor_log: DataFrame | None = None, work_dir: str | None = None) -> DataFrame:
+               cursor_log: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Append the records of complete windows to the landing log, then advance the cursors.
 
     Landed lines go to ``landing_dir`` as JSON Lines partitioned by UTC ingest day; the cursor
@@ -99,16 +99,9 @@ def land_pages(pages: DataFrame, landing_dir: str, control_dir: str, now: dt.dat
     append_text(staged.select(F.col("record").alias("value"),
                               F.date_format("datalog", "yyyy-MM-dd").alias("ingest_date")),
                 landing_dir, partition_by=["ingest_date"])
-    report = api.page_counts(pages)
-    overwrite_parquet(report, f"{work_dir}/load_report")
-    # The cursor stops at the first window that failed and never moves back.
-    failed = F.min(F.when(~F.col("complete"), F.to_date("date_from"))).over(Window.partitionBy("source"))
-    done = (report.withColumn("failed", failed).where(F.col("complete") & (F.col("failed").isNull() | (F.to_date("date_from") < F.col("failed"))))
-            .groupBy("source").agg(F.max(F.to_date("date_to")).alias("d")))
-    if cursor_log is not None:
-        at = cursors.cursor_state(cursor_log).select("source", "cursor")
-        done = done.join(at, "source", "left").where(F.col("cursor").isNull() | (F.col("d") > F.col("cursor")))
-    advanced = done.select("source", F.date_format("d", "yyyy-MM-dd").alias("last_process"), F.lit(now).cast("timestamp").alias("written_at"))
+    report = overwrite_parquet(api.page_counts(pages), f"{work_dir}/load_report")
+    moved = cursors.advance_cursors(cursors.cursor_state(cursor_log), _windows(report)).where("advanced")
+    advanced = moved.select("source", F.date_format("new_cursor", "yyyy-MM-dd").alias("last_process"), F.lit(now).cast("timestamp").alias("written_at"))
     append_parquet(advanced, f"{control_dir}/cursor_log")
     return staged
 

@@ -12,8 +12,9 @@ from snapflow.functions.times import parse_time, utc_date
 from snapflow.operators import flatten, merge, versions
 from snapflow.plans.zones import build_trusted, revision_history, survey_history
 from snapflow.session import run_dir, stored, use_utc
+from snapflow.sources import versioned
 from snapflow.sources.files import append_parquet, overwrite_parquet, path_exists, read_snapshots
-from snapflow.survey import REVISION_COLUMN_NAMES, SURVEY_COLUMN_NAMES
+from snapflow.survey import REVISION_COLUMN_NAMES, REVISION_TABLE, SURVEY_COLUMN_NAMES, SURVEY_TABLE
 
 # Ingest time splitting the history into the stored state and the new batch: 2024-07-01 UTC.
 SPLIT_AT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -153,7 +154,7 @@ def run_daily(spark: SparkSession, landing_batch: DataFrame, root: str, run: str
     skips steps whose marker exists and resumes at the first unfinished one. The cursor of
     ``source`` is written after the batch has landed. Landing appends the batch with its original stamp (a
     replay only adds exact copies); raw and trusted are full rebuilds, and the trusted pair is
-    written into a new version folder that a pointer switches to in one step.
+    written as a new version that becomes current in one step.
     """
     def done(step: str) -> bool:
         return path_exists(spark, f"{root}/_markers/{run}/{step}")
@@ -173,14 +174,13 @@ def run_daily(spark: SparkSession, landing_batch: DataFrame, root: str, run: str
         overwrite_parquet(flatten.flatten_revisions(snaps), f"{root}/raw/revisions")
         mark("raw")
     if not done("trusted"):
-        version = f"v-{uuid.uuid4().hex[:12]}"
+        folder = versioned.new_folder()
         build_trusted(spark.read.parquet(f"{root}/raw/surveys"), spark.read.parquet(f"{root}/raw/revisions"),
-                      f"{root}/trusted/{version}")
-        spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(f"{root}/trusted/_current")
+                      f"{root}/trusted/{folder}")
+        versioned.commit(spark, f"{root}/trusted", f"{folder}/trusted")
         mark("trusted")
-    version = spark.read.parquet(f"{root}/trusted/_current").first()[0]
-    base = f"{root}/trusted/{version}/trusted"
-    return spark.read.parquet(f"{base}/satisfaction_survey"), spark.read.parquet(f"{base}/satisfaction_survey_revisions")
+    current = versioned.version_folder(spark, f"{root}/trusted")
+    return spark.read.parquet(f"{current}/{SURVEY_TABLE}"), spark.read.parquet(f"{current}/{REVISION_TABLE}")
 
 
 def daily_run_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

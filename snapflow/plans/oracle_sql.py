@@ -505,11 +505,43 @@ FROM req LEFT JOIN done ON req.source = done.source AND req.date_from = done.dat
 
 ADVANCE_CURSOR_SQL = f"""
 WITH state AS ({CURSOR_STATE_SQL}),
-counts AS ({PAGE_COUNTS_SQL}),
-best AS (SELECT k.source, max(CAST(k.date_to AS DATE)) AS d FROM counts k LEFT JOIN state s ON k.source = s.source
-         WHERE k.complete AND (s."cursor" IS NULL OR CAST(k.date_to AS DATE) >= s."cursor") GROUP BY k.source),
-srcs AS (SELECT source FROM state UNION SELECT source FROM counts)
+ahead AS (SELECT k.source, CAST(k.date_from AS DATE) AS f, CAST(k.date_to AS DATE) AS t, k.complete
+          FROM ({PAGE_COUNTS_SQL}) k LEFT JOIN state s ON k.source = s.source WHERE s."cursor" IS NULL OR CAST(k.date_to AS DATE) > s."cursor"),
+best AS (SELECT source, max(t) AS d FROM ahead a
+         WHERE NOT EXISTS (SELECT 1 FROM ahead b WHERE b.source = a.source AND NOT b.complete AND (b.f, b.t) <= (a.f, a.t)) GROUP BY source),
+srcs AS (SELECT source FROM state UNION SELECT source FROM api_pages)
 SELECT x.source, s."cursor" AS old_cursor, coalesce(b.d, s."cursor") AS new_cursor,
        s."cursor" IS DISTINCT FROM coalesce(b.d, s."cursor") AS advanced
 FROM srcs x LEFT JOIN state s ON x.source = s.source LEFT JOIN best b ON x.source = b.source
 """
+
+
+def _state_sql(before: str) -> str:
+    """Current surveys among those landed before a day."""
+    return f"""SELECT {SURVEY_COLS_SQL} FROM survey_history WHERE datalog < TIMESTAMPTZ '{before} 00:00:00+00'
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER_SQL}) = 1"""
+
+
+TRUSTED_TABLE_CHANGES_SQL = f"""
+WITH before AS ({_state_sql("2024-07-01")}), after AS ({_state_sql("2024-08-01")})
+SELECT CASE WHEN EXISTS (SELECT 1 FROM before b WHERE b.id IS NOT DISTINCT FROM c.id) THEN 'update' ELSE 'insert' END AS change, c.*
+FROM (SELECT * FROM after EXCEPT SELECT * FROM before) c
+"""
+
+DETRACTOR_RECOVERY_SQL = f"""
+WITH answers AS (
+  SELECT *, lead("rating_dateTime") OVER w AS next_time, lead(rating_value) OVER w AS next_value
+  FROM ({CURRENT_SURVEYS_SQL}) c
+  WHERE customer_id IS NOT NULL AND "rating_dateTime" IS NOT NULL AND rating_value BETWEEN 0 AND 10
+  WINDOW w AS (PARTITION BY customer_id ORDER BY "rating_dateTime", id NULLS LAST)),
+taken AS (
+  SELECT next_value, rating_value, EXISTS (
+    SELECT 1 FROM revision_history r WHERE r.satisfaction_survey_id = a.id AND r.satisfaction_survey_datalog = a.datalog
+      AND r."satisfaction_survey_rating_lastUpdate" = a."rating_lastUpdate"
+      AND regexp_full_match(r."revisions_dateTime", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      AND TRY_CAST(r."revisions_dateTime" || '+00' AS TIMESTAMPTZ) < a.next_time) AS followed_up
+  FROM answers a WHERE next_time IS NOT NULL AND rating_value <= 6)
+SELECT f.followed_up, count(t.rating_value) AS n_answers, count(*) FILTER (WHERE t.next_value >= 7) AS n_recovered,
+       avg(t.next_value - t.rating_value) AS avg_change
+FROM (VALUES (true), (false)) f(followed_up) LEFT JOIN taken t ON t.followed_up = f.followed_up GROUP BY f.followed_up
+"""

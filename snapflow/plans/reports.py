@@ -11,12 +11,13 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapflow.functions.scores import is_detractor, is_valid_score, nps_counts, nps_value
+from snapflow.functions.scores import DETRACTOR_MAX, is_detractor, is_valid_score, nps_counts, nps_value
 from snapflow.functions.times import hours_between, parse_plain_time, utc_date, utc_month
-from snapflow.operators import versions
+from snapflow.operators import skew, versions
 from snapflow.operators.aggregates import nps_report, with_total
-from snapflow.plans.zones import current_from_history, revision_history, survey_history
-from snapflow.session import use_utc
+from snapflow.plans.zones import current_from_history, revision_history, shuffle_partitions, survey_history
+from snapflow.session import checkpoint_root, use_utc
+from snapflow.survey import REVISION_VERSION_KEY, SURVEY_VERSION_KEY
 
 NPS_COLUMNS = ["responses", "valid", "promoters", "passives", "detractors", "nps"]
 
@@ -308,3 +309,27 @@ def nps_by_store_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net Promoter Score per store and ISO week of response (weeks start on Monday, UTC)."""
     cur = _current(spark, tables_dir).withColumn("week", F.date_trunc("week", F.to_timestamp(utc_date("rating_dateTime"))).cast("date"))
     return nps_report(cur, ["store_id", "week"]).select("store_id", "week", *NPS_COLUMNS)
+
+
+def detractor_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How customers' next answers differ between detractors an operator followed up and those left alone.
+
+    An answer is followed up if its current version has a revision dated before the customer's
+    next answer. Looking for the next answer runs on ranges of (customer, time), so a customer
+    with very many answers is spread over tasks.
+    """
+    checkpoint_root(spark)
+    answers = (_current(spark, tables_dir).where(is_valid_score() & F.col("customer_id").isNotNull() & F.col("rating_dateTime").isNotNull())
+               .select("customer_id", "id", "datalog", "rating_lastUpdate", "rating_dateTime", "rating_value"))
+    latest_first = [F.col("rating_dateTime").desc(), F.col("id").desc_nulls_first()]
+    followed = skew.with_previous(answers, "customer_id", latest_first, ["rating_dateTime", "rating_value"], shuffle_partitions(spark), prefix="next_")
+    taken = followed.where(is_detractor() & ~F.col("__is_first"))
+    edits = (revision_history(spark, tables_dir).groupBy(*[F.col(r).alias(s) for r, s in zip(REVISION_VERSION_KEY, SURVEY_VERSION_KEY)])
+             .agg(F.min(parse_plain_time("revisions_dateTime")).alias("edited_at")))
+    change = F.col("next_rating_value") - F.col("rating_value")
+    counted = (taken.join(edits, SURVEY_VERSION_KEY, "left")
+               .groupBy(F.coalesce(F.col("edited_at") < F.col("next_rating_dateTime"), F.lit(False)).alias("followed_up"))
+               .agg(F.count(F.lit(1)).alias("n_answers"), F.count_if(F.col("next_rating_value") > DETRACTOR_MAX).alias("n_recovered"),
+                    F.avg(change).alias("avg_change")))
+    both = spark.createDataFrame([(True,), (False,)], "followed_up boolean")
+    return both.join(counted, "followed_up", "left").na.fill(0, ["n_answers", "n_recovered"])

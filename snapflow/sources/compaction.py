@@ -2,34 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs_rename(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_path = jvm.org.apache.hadoop.fs.Path(src)
-    fs = src_path.getFileSystem(conf)
-    return bool(fs.rename(src_path, jvm.org.apache.hadoop.fs.Path(dst)))
+from snapflow.sources.versioned import publish, read_version
 
 
-def compact_dataset(spark: SparkSession, path: str, files: int, fmt: str = "parquet") -> DataFrame:
-    """Rewrite the dataset at ``path`` as exactly ``files`` files with the same rows.
+def compact_dataset(spark: SparkSession, root: str, name: str, files: int) -> DataFrame:
+    """Rewrite the table ``name`` of the versioned dataset ``root`` as exactly ``files`` files with the same rows.
 
-    The new files are written completely to a staging folder first; only then is the old folder
-    moved aside (kept, not deleted) and the staging folder moved into place. Between these two
-    renames the path does not exist, so run it while nobody reads. Returns a reader of the rewritten dataset.
+    The new files become current in one step, once all are written; readers of the former ones are
+    not disturbed. Returns a reader of the rewritten table.
     """
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{tag}"
-    previous = f"{path.rstrip('/')}.previous-{tag}"
-    df = spark.read.format(fmt).load(path)
-    df.repartition(files).write.mode("errorifexists").format(fmt).save(staging)
-    if not _fs_rename(spark, path, previous):
-        raise RuntimeError(f"could not move the old files of {path} aside")
-    if not _fs_rename(spark, staging, path):
-        _fs_rename(spark, previous, path)
-        raise RuntimeError(f"could not move the compacted files into {path}")
-    return spark.read.format(fmt).load(path)
+    publish(spark, root, {name: read_version(spark, root, name).repartition(files)})
+    return read_version(spark, root, name)

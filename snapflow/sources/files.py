@@ -83,11 +83,18 @@ def append_text(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def publish_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point the catalog table ``name`` at the Parquet dataset already written at ``path``.
 
-    Only catalog metadata changes: the previous definition is dropped (its files stay where
-    they are) and the name is bound to the new files, so publishing costs no data copy.
+    Only catalog metadata changes, so publishing costs no data copy, and the earlier files stay
+    where they are. A table of the same columns moves to the new files in one step; only with
+    other columns is the name missing for a moment.
     """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} owns its files; dropping it would delete them")
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    if exists and spark.table(name).schema == spark.read.parquet(path).schema:
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)

@@ -129,7 +129,9 @@ def line_fault(line: Column, schema: T.StructType = SNAPSHOT_SCHEMA) -> Column:
             .when(type_mismatch(v, schema), F.lit("type_mismatch")))
 
 
-_LONG_MIN, _LONG_MAX = -(2 ** 63), 2 ** 63 - 1
+def fits_long(number: int) -> bool:
+    """A whole number fits 64 bits."""
+    return -(2 ** 63) <= number < 2 ** 63
 
 
 def _value_fits(value, dtype: T.DataType) -> bool:
@@ -137,7 +139,7 @@ def _value_fits(value, dtype: T.DataType) -> bool:
     if value is None:
         return True
     if isinstance(dtype, T.LongType):
-        return isinstance(value, int) and not isinstance(value, bool) and _LONG_MIN <= value <= _LONG_MAX
+        return isinstance(value, int) and not isinstance(value, bool) and fits_long(value)
     if isinstance(dtype, T.StringType):
         return isinstance(value, str)
     if isinstance(dtype, T.BooleanType):
@@ -150,11 +152,12 @@ def _value_fits(value, dtype: T.DataType) -> bool:
     raise TypeError(f"no JSON kind rule for {dtype}")
 
 
-def _fault(line, schema: T.StructType):
+def line_fault_of(line: str | None, schema: T.StructType) -> str | None:
+    """:func:`line_fault` of one line."""
     if line is None or not line.strip():
         return "blank"
     try:
-        value = json.loads(line, parse_constant=_reject_constant)
+        value = json.loads(line, parse_constant=reject_constant)
     except ValueError:
         return "malformed"
     if not isinstance(value, dict):
@@ -162,7 +165,8 @@ def _fault(line, schema: T.StructType):
     return None if _value_fits(value, schema) else "type_mismatch"
 
 
-def _reject_constant(name: str):
+def reject_constant(name: str):
+    """Refuse NaN and the infinities, which JSON does not have."""
     raise ValueError(f"not JSON: {name}")
 
 
@@ -171,7 +175,7 @@ def line_fault_udf(line: Column, schema: T.StructType = SNAPSHOT_SCHEMA) -> Colu
 
     @F.pandas_udf("string")
     def fault(lines: pd.Series) -> pd.Series:
-        return lines.map(lambda s: _fault(s, schema))
+        return lines.map(lambda s: line_fault_of(s, schema))
 
     return fault(line)
 

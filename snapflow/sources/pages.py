@@ -57,13 +57,18 @@ def window_completion(first_pages: DataFrame, max_pages: int = MAX_PAGES) -> Dat
     """Per window, ``last_page``: the least empty page p <= ``max_pages`` with pages 1..p-1 present.
 
     Pages are distinct positive numbers, so 1..p-1 are all present exactly when p is the
-    p-th smallest present page.
+    p-th smallest present page. ``records_before`` counts the records of these pages,
+    ``gapless_pages`` how many pages are present from 1 on.
     """
     w = Window.partitionBy(*WINDOW_KEY).orderBy("page")
-    ranked = first_pages.withColumn("__r", F.row_number().over(w))
-    stop = (F.col("n_records") == 0) & (F.col("page") <= max_pages) & (F.col("__r") == F.col("page"))
+    ranked = first_pages.withColumns({"__r": F.row_number().over(w), "__before": F.sum("n_records").over(w)})
+    gapless = F.col("__r") == F.col("page")
+    stop = (F.col("n_records") == 0) & (F.col("page") <= max_pages) & gapless
+    end = F.min(F.when(stop, F.struct("page", "__before")))
     return ranked.groupBy(*WINDOW_KEY).agg(
-        F.min(F.when(stop, F.col("page"))).cast("int").alias("last_page"),
+        end["page"].cast("int").alias("last_page"),
+        end["__before"].alias("records_before"),
+        F.max(F.when(gapless, F.col("page"))).alias("gapless_pages"),
         F.count(F.lit(1)).alias("pages"),
         F.sum("n_records").alias("records"),
     )
@@ -100,12 +105,18 @@ def land_windows(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Records of every complete window, stamped with the fetch time of the window's empty page.
 
     Incomplete windows land nothing. The stamp is the same for the whole window, so a replayed
-    window lands with the same ``datalog`` and later resolution absorbs it. Completion is
-    decided on narrow rows; only the bodies of the chosen responses are read again and
-    exploded into records.
+    window lands with the same ``datalog`` and later resolution absorbs it.
     """
     first = first_successful_pages(pages)
-    done = window_completion(first, max_pages).where(F.col("last_page").isNotNull())
+    return landed_records(pages, first, window_completion(first, max_pages).where(F.col("last_page").isNotNull()))
+
+
+def landed_records(pages: DataFrame, first: DataFrame, done: DataFrame) -> DataFrame:
+    """The stamped records of the windows ``done``, which end with an empty ``last_page``.
+
+    ``first`` is the table of :func:`first_successful_pages`. Only the bodies of the responses it
+    chose are read again and exploded into records.
+    """
     decided = first.join(done.select(*WINDOW_KEY, "last_page"), WINDOW_KEY)
     stamp = decided.where(F.col("page") == F.col("last_page")).select(
         *WINDOW_KEY, truncate_millis(F.col("fetched_at")).alias("datalog"))

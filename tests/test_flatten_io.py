@@ -9,6 +9,7 @@ from snapflow.operators import batches, flatten
 from snapflow.plans import landing_log
 from snapflow.sources.compaction import compact_dataset
 from snapflow.sources.files import read_snapshots
+from snapflow.sources.versioned import publish
 from snapflow.survey import SNAPSHOT_SCHEMA
 from tests.conftest import data_dir, same_rows
 
@@ -73,10 +74,9 @@ def test_encode_json_round_trip(spark):
 
 def test_compaction_keeps_rows(spark, tmp):
     s = read_snapshots(spark, data_dir("odd"))
-    s.write.parquet(f"{tmp}/landing")
-    out = compact_dataset(spark, f"{tmp}/landing", 3)
-    import os
-    assert len([f for f in os.listdir(f"{tmp}/landing") if f.endswith(".parquet")]) == 3
+    publish(spark, f"{tmp}/landing", {"log": s})
+    out = compact_dataset(spark, f"{tmp}/landing", "log", 3)
+    assert len(out.inputFiles()) == 3
     assert same_rows(out, s)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from snapflow.plans import history, landing_log, loads, oracle_sql, reports, zones
+from snapflow.plans import history, landing_log, loads, oracle_sql, publications, reports, zones
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -59,6 +59,8 @@ CASES = [
     (landing_log.motive_cooccurrence, oracle_sql.MOTIVE_COOCCURRENCE_SQL),
     (loads.page_counts, oracle_sql.PAGE_COUNTS_SQL),
     (loads.advance_cursor, oracle_sql.ADVANCE_CURSOR_SQL),
+    (reports.detractor_recovery, oracle_sql.DETRACTOR_RECOVERY_SQL),
+    (publications.trusted_table_changes, oracle_sql.TRUSTED_TABLE_CHANGES_SQL),
 ]
 
 

@@ -85,7 +85,8 @@ def test_plan_windows_initial_and_future(spark):
 
 def test_advance_only_past_complete_windows(spark):
     l = log(spark, [("a", "2024-01-01", T(2024, 1, 1)), ("b", "2024-01-01", T(2024, 1, 1))])
-    done = spark.createDataFrame([("a", dt.date(2024, 1, 6)), ("a", dt.date(2023, 12, 1))], "source string, date_to date")
-    r = {x.source: x for x in cursors.advance_cursors(cursors.cursor_state(l), done).collect()}
-    assert r["a"].new_cursor == dt.date(2024, 1, 6) and r["a"].advanced
-    assert r["b"].new_cursor == dt.date(2024, 1, 1) and not r["b"].advanced
+    day = lambda month, n: dt.date(2024, month, n)
+    windows = spark.createDataFrame([("a", day(1, 1), day(1, 6), True), ("a", dt.date(2023, 11, 26), dt.date(2023, 12, 1), False), ("a", day(1, 6), day(1, 11), False),
+                                     ("a", day(1, 11), day(1, 16), True), ("new", day(2, 1), day(2, 6), True)], "source string, date_from date, date_to date, complete boolean")
+    r = {x.source: tuple(x)[1:] for x in cursors.advance_cursors(cursors.cursor_state(l), windows).collect()}
+    assert r == {"a": (day(1, 1), day(1, 6), True), "b": (day(1, 1), day(1, 1), False), "new": (None, day(2, 6), True)}
