@@ -4,19 +4,21 @@ Which documents share a sequence depends only on their lengths, and there are no
 than a sequence has tokens. So Spark counts the pieces of each length, a plan for these counts
 is searched on the driver, and Spark deals the pieces out by the plan.
 
-The search is bin completion: a sequence starts with the largest piece left, and the rest of it
-is filled by branch and bound. Only undominated fillings are tried: the last piece is always the
-largest that fits, as a smaller one could take its place later. Best fit gives the first
-incumbent, branches that cannot waste less are cut, and one plan is dropped for another as soon
-as it wastes more than the best so far or stops when no plan can need fewer sequences.
+The search is bin completion: a sequence starts with the largest piece left, and undominated
+fillings of the rest are tried, those with the least waste first. A filling is dominated if a
+larger piece fits in place of one of its own, as the smaller one can always take the larger one's
+place later. Best fit gives the first plan; a branch is left once it wastes too much to beat the
+best plan so far, and the search goes back to other fillings of earlier sequences.
 """
 
 from __future__ import annotations
 
 import os
-from collections import deque
-from collections.abc import Iterator
+import re
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -33,103 +35,129 @@ SEPARATOR = 0
 #: How the vocabulary marks tokens that end a word.
 WORD_END = "</w>"
 CACHED_WORDS = 300_000
-BRANCHES = 1_000
-
-
-def filling(space: int, fits: list[int], counts: list[int], branches: int) -> list[int]:
-    """Lengths that fill ``space`` with the least waste found in ``branches`` steps, largest first.
+TEXTS_CHARS = 1 << 20
+#: Parts of lower-cased words that are encoded by themselves; non-ASCII letters are recognised later.
+PARTS = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
+#: Bounds of the search: fillings kept for a sequence, steps to find them, and sequences tried in all.
+FILLINGS, STEPS, SEQUENCES_TRIED = 12, 400, 10_000
+
+
+class _Pieces:
+    """Pieces not packed yet: how many of each length, and the lengths there are, in ascending order."""
+
+    def __init__(self, counts: dict[int, int]) -> None:
+        self.left = {n: k for n, k in counts.items() if k}
+        self.lengths = sorted(self.left)
+
+    def take(self, lengths: dict[int, int], times: int) -> None:
+        """Take ``times`` sequences of ``lengths`` (length: copies); a negative number puts them back."""
+        for n, copies in lengths.items():
+            before = self.left.get(n, 0)
+            self.left[n] = before - times * copies
+            if not self.left[n]:
+                del self.lengths[bisect_left(self.lengths, n)]
+            elif not before:
+                insort(self.lengths, n)
+
+    def unused(self, length: int, chosen: dict[int, int]) -> int:
+        return self.left[length] - chosen.get(length, 0)
+
+    def dominated(self, waste: int, chosen: dict[int, int]) -> bool:
+        """Whether a piece could be added to ``chosen`` or take the place of a smaller one there."""
+        for n in (0, *chosen):
+            for q in self.lengths[bisect_right(self.lengths, n):bisect_right(self.lengths, n + waste)]:
+                if self.unused(q, chosen):
+                    return True
+        return False
+
+    def fillings(self, size: int) -> list[tuple[int, dict[int, int]]]:
+        """``(waste, lengths)`` of undominated sequences around the largest piece, those with the least waste first.
+
+        Stops after ``FILLINGS`` of them or ``STEPS`` steps; the first one tried is the best fit.
+        """
+        steps = 0
 
-    ``fits[s]`` is the largest available length of at most ``s`` (0: none).
-    """
-    def largest(room: int, used: list[int]) -> int:
-        length = fits[room]
-        while length and used.count(length) >= counts[length]:
-            length = fits[length - 1]
-        return length
-
-    def best_fit(room: int, used: list[int]) -> tuple[int, list[int]]:
-        while length := largest(room, used):
-            used = [*used, length]
-            room -= length
-        return room, used
-
-    least, best = best_fit(space, [])
-    steps, branch = 0, deque([(space, space, [])])
-    while branch and least and steps < branches:
-        room, limit, chosen = branch.popleft()  # few large pieces before many small ones
-        length = largest(min(room, limit), chosen)
-        while length and least and steps < branches:
+        def search(room: int, upto: int, chosen: dict[int, int]) -> Iterator[tuple[int, dict[int, int]]]:
+            nonlocal steps
             steps += 1
-            waste, filled = best_fit(room - length, [*chosen, length])
-            if waste < least:
-                least, best = waste, filled
-            if len(filled) > len(chosen) + 1:
-                branch.append((room - length, length, [*chosen, length]))
-            length = largest(length - 1, chosen)
-    return best
-
-
-def packing_plan(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[list[int], int]]:
-    """``(lengths, times)``: sequences to build from ``counts`` pieces of each length."""
-    total = sum(n * k for n, k in counts.items())
-    slack = -total % size  # what even a perfect plan wastes
-    best: list[tuple[list[int], int]] = []
-    fewest = None
-    for branches in (0, BRANCHES):
-        left = [counts.get(n, 0) for n in range(size + 1)]
-        fits = [0] * (size + 1)
-        for n in range(1, size + 1):
-            fits[n] = n if left[n] else fits[n - 1]
-        plan, sequences, waste = [], 0, 0
-        while largest := fits[size]:
-            left[largest] -= 1
-            if not left[largest]:
-                _gone(fits, largest)
-            chosen = [largest, *filling(size - largest, fits, left, branches)]
-            left[largest] += 1
-            times = min(left[n] // chosen.count(n) for n in set(chosen))
-            for n in set(chosen):
-                left[n] -= times * chosen.count(n)
-            for n in set(chosen):
-                if not left[n] and fits[n] == n:
-                    _gone(fits, n)
-                elif left[n] and fits[n] != n:
-                    _back(fits, n)
-            plan.append((chosen, times))
-            sequences += times
-            waste += times * (size - sum(chosen))
-            if fewest is not None and waste >= fewest * size - total:
-                break  # no better than the plan at hand
+            last = bisect_right(self.lengths, room, hi=upto) - 1
+            fits = False
+            for at in range(last, -1, -1):
+                n = self.lengths[at]
+                for copies in range(min(self.unused(n, chosen), room // n), 0, -1):
+                    fits = True
+                    yield from search(room - copies * n, at, {**chosen, n: chosen.get(n, 0) + copies})
+                    if steps > STEPS:
+                        return
+            if not fits and not self.dominated(room, chosen):
+                yield room, chosen
+
+        largest = self.lengths[-1]
+        return sorted(islice(search(size - largest, len(self.lengths), {largest: 1}), FILLINGS), key=lambda f: f[0])
+
+
+def _best_fit(counts: dict[int, int], size: int) -> list[tuple[dict[int, int], int]]:
+    """A plan that always adds the largest piece that fits."""
+    pieces, plan = _Pieces(counts), []
+    while pieces.lengths:
+        room, chosen, at = size, {}, len(pieces.lengths)
+        while (at := bisect_right(pieces.lengths, room, hi=at) - 1) >= 0:
+            n = pieces.lengths[at]
+            chosen[n] = min(pieces.left[n], room // n)
+            room -= chosen[n] * n
+        times = min(pieces.left[n] // copies for n, copies in chosen.items())
+        pieces.take(chosen, times)
+        plan.append((chosen, times))
+    return plan
+
+
+def packing_plan(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[dict[int, int], int]]:
+    """``(lengths, times)``: sequences to build from ``counts`` pieces of each length, as copies of each length.
+
+    Goes from sequence to sequence, builds each as often as the pieces allow or once, and comes
+    back to try other fillings while less waste than in the best plan so far is possible. Ends with the
+    fewest sequences there can be, with all tried, or after ``SEQUENCES_TRIED`` sequences.
+    """
+    best = _best_fit(counts, size)
+    fewest, total = sum(times for _, times in best), sum(n * k for n, k in counts.items())
+    pieces, plan, waste, tried = _Pieces(counts), [], 0, 0
+
+    def choices() -> Iterator[tuple[int, dict[int, int], int]]:
+        found = pieces.fillings(size)
+        most = [min(pieces.left[n] // copies for n, copies in chosen.items()) for _, chosen in found]
+        yield from ((room, chosen, times) for (room, chosen), times in zip(found, most))
+        yield from ((room, chosen, 1) for (room, chosen), times in zip(found, most) if times > 1)
+
+    open_choices = [choices()] if pieces.lengths else []
+    while open_choices and fewest > -(-total // size) and tried < SEQUENCES_TRIED:
+        if len(plan) == len(open_choices):  # the last choice led nowhere better
+            chosen, times = plan.pop()
+            pieces.take(chosen, -times)
+            waste -= times * (size - sum(n * copies for n, copies in chosen.items()))
+        room, chosen, times = next(open_choices[-1], (0, {}, 0))
+        if not times:
+            open_choices.pop()
+            continue
+        tried += 1
+        pieces.take(chosen, times)
+        plan.append((chosen, times))
+        waste += times * room
+        if waste + total > (fewest - 1) * size:
+            continue  # no better than the plan at hand
+        if pieces.lengths:
+            open_choices.append(choices())
         else:
-            best, fewest = plan, sequences
-        if fewest * size - total == slack:
-            break
+            best, fewest = list(plan), sum(times for _, times in plan)
     return best
 
 
-def _gone(fits: list[int], length: int) -> None:
-    """No piece of ``length`` is left: what it fitted goes to the next smaller length."""
-    smaller, n = fits[length - 1], length
-    while n < len(fits) and fits[n] == length:
-        fits[n] = smaller
-        n += 1
-
-
-def _back(fits: list[int], length: int) -> None:
-    """Pieces of ``length`` are available again."""
-    n = length
-    while n < len(fits) and fits[n] < length:
-        fits[n] = length
-        n += 1
-
-
-def plan_rows(plan: list[tuple[list[int], int]]) -> list[tuple[int, int, int, int, int, int]]:
+def plan_rows(plan: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, int, int, int, int]]:
     """The plan by length: pieces numbered ``first`` to ``last`` go to ``sequence`` on, ``copies`` each, from ``offset``."""
     rows, used, sequence = [], {}, 0
     for lengths, times in plan:
         offset = 0
-        for n in dict.fromkeys(lengths):
-            copies, first = lengths.count(n), used.get(n, 0)
+        for n, copies in lengths.items():
+            first = used.get(n, 0)
             used[n] = first + copies * times
             rows.append((n, first, used[n] - 1, copies, sequence, offset))
             offset += copies * n
@@ -156,45 +184,71 @@ def packed(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
                     (F.col("offset") + at % F.col("copies") * F.col("size")).alias("offset")))
 
 
-class _WordIds(dict):
-    """Token ids of words, as bytes. Valid as the tokenizer lower-cases and never joins words over white space."""
+class _TokenIds(dict):
+    """Token ids of words and of their parts, as bytes.
+
+    Valid as the tokenizer lower-cases, never joins words over white space and encodes each run of
+    letters, digit and run of other signs by itself. What was not used for long is forgotten: a
+    full cache becomes the older one, and only words met again move to the new one.
+    """
 
     def __init__(self, path: str) -> None:
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         names = self.tokenizer.get_vocab()
         self.final = np.zeros(max(names.values()) + 1, bool)
         self.final[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
 
-    def ids(self, text: str) -> bytes:
-        if any(t in text for t in self.special) or any(t in text.lower() for t in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.encode("utf-8", "replace").lower().split()
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = self.older[word]
+        return ids
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Token ids of whole texts; new words of all of them are encoded together."""
+        lowered = [text.lower() for text in texts]
+        whole = [any(t in text or t in low for t in self.special) for text, low in zip(texts, lowered)]
+        words = [[] if w else text.encode("utf-8", "replace").lower().split() for w, text in zip(whole, texts)]
+        self._add([w for w in set().union(*words) if w not in self and w not in self.older])
+        found = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if w else b"".join(map(self.__getitem__, ws))
+                 for w, text, ws in zip(whole, texts, words)]
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            self._add(new[at:at + 10_000])
-        return b"".join(map(self.__getitem__, words))
+        return found
 
     def _add(self, words: list[bytes]) -> None:
-        """Encode new words; those of letters alone as one text, which takes half the time.
-
-        Every word gives one word-final token or more. If there are as many as words, each word
-        gave one, and the text is cut after them.
+        """Encode new words by their parts; words with signs beyond ASCII are encoded whole."""
+        split = {word: PARTS.findall(word) for word in words}
+        odd = [word for word, parts in split.items() if not word.isascii() and not all(p.isascii() or p.decode().lower().isalpha() for p in parts)]
+        self._encode_each(odd)
+        for word in odd:
+            del split[word]
+        parts = [p for p in set().union(*split.values()) if p not in self and p not in self.older]
+        if not self._encode_joined(parts):
+            self._encode_each(parts)
+        for word, of_word in split.items():
+            if len(of_word) > 1:
+                self[word] = b"".join(map(self.__getitem__, of_word))
+
+    def _encode_joined(self, parts: list[bytes]) -> bool:
+        """Encode parts as one text, which is much faster, and cut it after each word-final token.
+
+        Every part gives one such token or more. If there are as many as parts, each gave one;
+        otherwise nothing is kept.
         """
-        texts = {word: word.decode() for word in words}
-        plain = [word for word, text in texts.items() if text.isalpha()]
-        ids = np.array(self._encoded([" ".join(map(texts.get, plain))])[0].ids, np.dtype("<u4"))
+        ids = np.array(self._encoded([b" ".join(parts).decode()])[0].ids, np.dtype("<u4"))
         ends = (4 * np.flatnonzero(self.final[ids]) + 4).tolist()
-        if len(ends) == len(plain):
-            joined = ids.tobytes()
-            self.update((word, joined[i:j]) for word, i, j in zip(plain, [0, *ends], ends))
-        others = [word for word in words if word not in self]
-        for word, e in zip(others, self._encoded([texts[word] for word in others])):
+        if len(ends) != len(parts):
+            return False
+        joined = ids.tobytes()
+        self.update((part, joined[i:j]) for part, i, j in zip(parts, [0, *ends], ends))
+        return True
+
+    def _encode_each(self, words: list[bytes]) -> None:
+        for word, e in zip(words, self._encoded([word.decode() for word in words])):
             self[word] = np.array(e.ids, "<u4").tobytes()
 
     def _encoded(self, texts: list[str]) -> list[Encoding]:
@@ -202,8 +256,21 @@ class _WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def _word_ids(path: str) -> _WordIds:
-    return _WordIds(path)
+def _token_ids(path: str) -> _TokenIds:
+    return _TokenIds(path)
+
+
+def _together(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Consecutive texts in lists of about ``TEXTS_CHARS`` characters; nulls become empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= TEXTS_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def token_pieces(docs: DataFrame, path: str | None = None, size: int = SEQUENCE) -> DataFrame:
@@ -220,8 +287,9 @@ def token_pieces(docs: DataFrame, path: str | None = None, size: int = SEQUENCE)
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = _word_ids(path).ids(text or "") + end
+            encoded = chain.from_iterable(map(_token_ids(path).ids, _together(batch["text"])))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
+                ids += end
                 rows += [(doc_id, i, i * size, ids[i * width:(i + 1) * width]) for i in range(-(-len(ids) // width))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
 

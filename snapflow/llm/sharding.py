@@ -11,7 +11,7 @@ slots follow from the block counts, so no task ever holds a whole shard.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.llm.numbering import numbered
@@ -62,15 +62,15 @@ def shuffled_shards(rows: DataFrame, shards: int = 8, seed: int = 42) -> DataFra
     table gives an empty result. Columns named ``shard`` or ``slot`` are replaced.
     """
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    spread = stored(rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
-                                F.spark_partition_id().alias("source"), F.rand(seed).alias("leave"), F.rand(seed + 1).alias("arrive")), "shards")
+    drawn = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.rand(seed).alias("leave"), F.rand(seed + 1).alias("arrive"))
+    rank = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # place in the sorted partition, from 0
+    spread = stored(drawn.sortWithinPartitions("leave", "arrive").select("row", "arrive", F.spark_partition_id().alias("source"), rank.alias("rank")), "shards")
     sources = sorted(tuple(r) for r in spread.groupBy("source").count().collect())  # one row per partition
     matrix = communication_matrix([n for _, n in sources], shards, seed)
     ends = [(source, np.cumsum(sent).tolist()) for (source, _), sent in zip(sources, matrix)]
-    counts = stored(rows.sparkSession.createDataFrame(ends, "source int, ends array<long>"), "shards")
-    ranked = spread.withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("leave", "arrive")))
-    sent = stored(ranked.join(counts, "source").select(
-        "row", "arrive", F.size(F.filter("ends", lambda e: e < F.col("rank"))).alias("shard")), "shards")
+    counts = rows.sparkSession.createDataFrame(ends, "source int, ends array<long>")
+    sent = spread.join(F.broadcast(counts), "source").select(  # one row per partition
+        "row", "arrive", F.size(F.filter("ends", lambda e: e <= F.col("rank"))).alias("shard"))
     return numbered(sent, "shard", "arrive", sum(n for _, n in sources), "slot").select("row.*", "shard", "slot")
 
 

@@ -151,7 +151,52 @@ def test_packing_plan_reaches_the_bound():
     counts = {1200: 3, 848: 3, 700: 6, 648: 3, 2048: 2}
     plan = packing.packing_plan(counts)
     assert sum(times for _, times in plan) == 8
-    assert Counter(n for lengths, times in plan for n in lengths * times) == counts
+    assert packed_counts(plan) == counts
+
+
+def packed_counts(plan, size=2048):
+    """How many pieces of each length a plan packs."""
+    assert all(sum(n * k for n, k in lengths.items()) <= size for lengths, _ in plan)
+    return sum((Counter({n: k * times for n, k in lengths.items()}) for lengths, times in plan), Counter())
+
+
+def fewest_sequences(pieces, size):
+    """By trying every place for every piece."""
+    def least(pieces, rooms):
+        if not pieces:
+            return len(rooms)
+        places = {room: i for i, room in enumerate(rooms) if room >= pieces[0]}
+        found = [least(pieces[1:], [*rooms[:i], room - pieces[0], *rooms[i + 1:]]) for room, i in places.items()]
+        return min([*found, least(pieces[1:], [*rooms, size - pieces[0]])])
+
+    return least(sorted(pieces, reverse=True), [])
+
+
+def test_packing_goes_back_to_earlier_sequences():
+    plan = packing.packing_plan(Counter([1020, 918, 918, 816, 714, 612, 408, 408, 306]))
+    assert sum(times for _, times in plan) == 3
+    rng = random.Random(1)
+    for _ in range(150):
+        size = rng.choice([10, 20, 50])
+        pieces = [rng.randint(rng.choice([1, size // 5]), size) for _ in range(rng.randint(0, 8))]
+        plan = packing.packing_plan(Counter(pieces), size)
+        assert packed_counts(plan, size) == Counter(pieces)
+        assert sum(times for _, times in plan) == fewest_sequences(pieces, size)
+
+
+def test_token_ids_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["\u0130stanbul x", "don't we'll 'tis ''s !'s x's's", "você, été! — “q” 12a3 ²½ \u0661", "<|endoftext|> A <|ENDOFTEXT|>", "\U0001f600a中文",
+             "a b\x1cc\x85d", "\u01c5a ẞ \ufb01 A\u030a", "a\x00b \x7f", "", *(t or "" for _, t, *_ in made_up())]
+    for cached in (300_000, 20):  # a small cache forgets words between texts
+        cache = packing._TokenIds(path)
+        packing.CACHED_WORDS, before = cached, packing.CACHED_WORDS
+        try:
+            got = [ids for text in texts for ids in cache.ids([text])] + cache.ids(texts)
+        finally:
+            packing.CACHED_WORDS = before
+        assert got == 2 * [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
 def test_chat_trees_share_turns_and_read_back(spark):
