@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +59,26 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/snapflow-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_WORKING_COPIES: ContextVar[list[str] | None] = ContextVar("working copies", default=None)
+
+
+@contextmanager
+def working_copies() -> Iterator[list[str]]:
+    """Collects the folders that :func:`stored` writes inside the block, so that they can be removed later."""
+    token = _WORKING_COPIES.set([])
+    try:
+        yield _WORKING_COPIES.get()
+    finally:
+        _WORKING_COPIES.reset(token)
+
+
+def remove_copies(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders collected by :func:`working_copies`, once nothing reads them any more."""
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new run folder of the job ``name`` and read back.
 
@@ -63,6 +86,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lost executors cost no more than the steps since the write.
     """
     path = run_dir(df.sparkSession, name)
+    if (made := _WORKING_COPIES.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
