@@ -179,20 +179,22 @@ def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: i
     """Models of all values of ``lang`` in ``labelled`` (``doc_id``, ``text``, ``lang``); None without any.
 
     Each language learns from up to ``sample_texts`` whole texts of any length, chosen by a hash of
-    their ids; about a quarter as many more measure its limit. No text is added once the others
+    their ids and contents; about a quarter as many more measure its limit. No text is added once the others
     have ``sample_chars`` characters, so every language has one at least.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    usable = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+              .select("lang", "text", F.xxhash64("doc_id", "text").alias("key")))
     most = sample_texts * KEPT_OUT // (KEPT_OUT - 1)
-    drawn = usable.select("doc_id", "lang", F.char_length("text").alias("size"), F.row_number().over(draw).alias("draw")).where(F.col("draw") <= most)
+    # Twice the rows needed pass a threshold on their hash, so that a language with most of the rows is not ranked in one task.
+    place = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
+    sizes = stored(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), F.min(place).alias("first")), "language")
+    few = usable.join(sizes, "lang").where(place <= F.greatest(2 * most / F.col("texts"), F.col("first")))
+    drawn = few.select("lang", "text", F.row_number().over(Window.partitionBy("lang").orderBy(place, "key")).alias("draw")).where(F.col("draw") <= most)
     earlier = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    chosen = stored(drawn.withColumn("earlier", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-                    .where(F.col("earlier") < sample_chars).select("doc_id", "lang", "draw"), "language")
     # Copies of a text stay on one side; the first text is always learned, so no language is lost.
     kept_out = (F.col("draw") > 1) & (F.pmod(F.xxhash64("text"), F.lit(KEPT_OUT)) == 0)
-    sample = stored(usable.join(F.broadcast(chosen), ["doc_id", "lang"])  # a bounded number of rows per language
-                    .select("lang", "text", kept_out.alias("kept_out")), "language")
+    sample = stored(drawn.withColumn("earlier", F.coalesce(F.sum(F.char_length("text")).over(earlier), F.lit(0)))
+                    .where(F.col("earlier") < sample_chars).select("lang", "text", kept_out.alias("kept_out")), "language")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter = Counter()

@@ -65,6 +65,13 @@ def test_language_on_held_out_documents(spark):
     assert np.mean([r.accepted for r in got]) > 0.99
 
 
+def test_every_language_is_learned_however_rows_repeat(spark):
+    """Made-up labels: one language has nearly all rows, all of them copies under one id."""
+    rows = [(1, "the cat and the hat", "en")] * 4000 + [(2, "der hund und das haus", "de"), (3, None, "fr"), (4, "12", "es")]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_texts=8)
+    assert model.languages == ["de", "en"]
+
+
 def test_texts_of_a_language_not_learned_are_rejected(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").where("lang is not null")
     languages = [r.lang for r in docs.select("lang").distinct().collect()]
