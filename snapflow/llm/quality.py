@@ -70,7 +70,8 @@ def host_failures(checked: DataFrame) -> DataFrame:
     """``(host, rate)``: the share of failing documents of each host, shrunk by a beta prior.
 
     ``checked`` has ``host`` and ``failed``. The prior has the mean and, as far as the hosts
-    differ by more than chance, the variance of the hosts' shares.
+    differ by more than chance, the variance of the hosts' shares. It weighs as much as 1 document at
+    least and 1,000 at most, so that neither very different nor equal hosts make it vanish or rule.
     """
     hosts = stored(checked.where("host is not null").groupBy("host")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad")), "quality")

@@ -114,6 +114,15 @@ def test_hosts_are_shrunk_before_they_are_judged(spark):
     assert rate["bad"] > quality.MAX_HOST_FAILURES > rate["one"] > 0.2 and rate["good"] < 0.1
 
 
+def test_a_bad_host_loses_its_good_documents(spark):
+    """Made-up hosts: nearly all documents of one are too short."""
+    good = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(i, good if i % 20 == 0 else "short", "bad.example") for i in range(200)]
+    rows += [(1000 + i, "short" if i % 20 == 0 else good, f"{i % 5}.example") for i in range(600)] + [(5000, good, None), (5001, "short", None)]
+    got = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if r.kept} == {i for i, text, host in rows if text == good and host != "bad.example"}
+
+
 def test_shared_lines_go_from_all_but_the_last_document(spark):
     key = lambda line: ascii_lower(line.strip(BLANKS))
     holders = defaultdict(set)
