@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import parse_time, utc_date
@@ -51,26 +51,30 @@ def stale_refetches(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("id", "datalog", "rating_lastUpdate", "newest_before"))
 
 
-def _row_groups(s: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (nested values included), with their sizes."""
-    return s.groupBy(*s.columns).agg(F.count(F.lit(1)).alias("__copies"))
+def identical_rows(s: DataFrame, *wanted: Column | str) -> DataFrame:
+    """Groups of rows equal in every column (nested values included): ``wanted``, computed per row, and ``copies``.
+
+    Rows are compared by a digest of their JSON text with all nulls spelled out, so the shuffle
+    moves a digest and the wanted columns instead of whole nested rows.
+    """
+    row = F.to_json(F.struct(*s.columns), {"ignoreNullFields": "false"})
+    narrow = s.select(F.unhex(F.sha2(row, 256)).alias("__row"), *wanted)
+    return narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("copies")).drop("__row")
 
 
 def landing_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct ids and replayed copies per load batch (one parsed ingest instant)."""
-    groups = _row_groups(_snapshots(spark, tables_dir))
-    return (groups.withColumn("datalog", parse_time("datalog")).groupBy("datalog").agg(
-        F.sum("__copies").alias("n_rows"),
+    groups = identical_rows(_snapshots(spark, tables_dir), "id", parse_time("datalog").alias("datalog"))
+    return (groups.groupBy("datalog").agg(
+        F.sum("copies").alias("n_rows"),
         F.count_distinct("id").alias("n_ids"),
-        F.sum(F.col("__copies") - 1).alias("n_duplicates"),
+        F.sum(F.col("copies") - 1).alias("n_duplicates"),
     ))
 
 
 def replayed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows landed more than once identically, with their number of copies."""
-    groups = _row_groups(_snapshots(spark, tables_dir))
-    return groups.where(F.col("__copies") > 1).select(
-        "id", "datalog", "transactionId", F.col("__copies").alias("copies"))
+    return identical_rows(_snapshots(spark, tables_dir), "id", "datalog", "transactionId").where("copies > 1")
 
 
 def landing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,11 +112,10 @@ RULES = ["null_id", "bad_datalog", "bad_response_time", "null_update_time", "sco
 def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of landing-log rows breaking each data-quality rule; always one row per rule.
 
-    Rows are grouped once on all columns; each group counts with its size, and the copies
-    beyond the first are the duplicate rows. One shuffle for all seven rules.
+    Each row is checked before identical rows are grouped; a group counts with its size, and the
+    copies beyond the first are the duplicate rows. One narrow shuffle for all seven rules.
     """
-    g = _row_groups(_snapshots(spark, tables_dir))
-    c = F.col("__copies")
+    c = F.col("copies")
     dt = F.col("rating.dateTime")
     checks = {
         "null_id": F.col("id").isNull(),
@@ -122,7 +125,8 @@ def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score_out_of_range": F.col("rating.value").isNotNull() & ~F.col("rating.value").between(0, 10),
         "no_store": F.col("store").isNull() | F.col("store.id").isNull(),
     }
-    aggs = [F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).alias(name) for name, cond in checks.items()]
+    g = identical_rows(_snapshots(spark, tables_dir), *[cond.alias(name) for name, cond in checks.items()])
+    aggs = [F.coalesce(F.sum(F.when(F.col(name), c)), F.lit(0)).alias(name) for name in checks]
     aggs.append(F.coalesce(F.sum(c - 1), F.lit(0)).alias("duplicate_row"))
     totals = g.agg(*aggs)
     stacked = ", ".join(f"'{r}', `{r}`" for r in RULES)

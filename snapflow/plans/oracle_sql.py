@@ -545,3 +545,15 @@ SELECT f.followed_up, count(t.rating_value) AS n_answers, count(*) FILTER (WHERE
        avg(t.next_value - t.rating_value) AS avg_change
 FROM (VALUES (true), (false)) f(followed_up) LEFT JOIN taken t ON t.followed_up = f.followed_up GROUP BY f.followed_up
 """
+
+MOTIVE_TREND_BY_MONTH_SQL = f"""
+WITH {_CURRENT_WITH_LISTS}
+SELECT CAST(date_trunc('month', c."rating_dateTime") AS DATE) AS month, x.motive, count(*) AS n_surveys
+FROM ({_CURRENT_MOTIVES}) x JOIN cur c ON c.id IS NOT DISTINCT FROM x.id WHERE x.polarity = 'negative' GROUP BY ALL
+"""
+
+CURSOR_LAG_SQL = f"""
+SELECT s.source, s."cursor", date_diff('day', coalesce(s."cursor", DATE '2024-01-01'), DATE '2025-01-10') AS days_behind,
+       (SELECT count(*) FROM ({BACKFILL_WINDOWS_SQL}) w WHERE w.source = s.source) AS windows_to_land
+FROM ({CURSOR_STATE_SQL}) s
+"""

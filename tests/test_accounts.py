@@ -7,8 +7,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from snapflow.operators.flatten import flatten_surveys
+from snapflow.operators.versions import current_surveys
 from snapflow.plans import accounts, loads
-from tests.conftest import data_dir
+from snapflow.plans.landing_lines import parse_lines
+from tests.conftest import data_dir, same_rows
 
 TODAY = dt.date(2025, 1, 10)
 
@@ -104,3 +107,32 @@ def test_cursors_stop_between_two_complete_windows_that_surround_a_failed_one(sp
     spark.createDataFrame([("a", "2024-01-01", at)], "source string, last_process string, written_at timestamp").write.parquet(f"{tmp}/cursor_log.parquet")
     moved = loads.advance_cursor(spark, tmp, f"{tmp}/out").collect()
     assert [tuple(r) for r in moved] == [("a", dt.date(2024, 1, 1), dt.date(2024, 1, 6), True)]
+
+
+def test_recorded_pages_reach_the_trusted_table(spark, tmp):
+    """The landed lines are worked out page by page in plain Python."""
+    pages = defaultdict(dict)
+    for r in sorted(spark.read.parquet(f"{data_dir('sf0.001')}/api_pages.parquet").collect(), key=lambda r: (r.fetched_at, r.request_id)):
+        if r.status == 200 and r.page is not None:
+            pages[r.source, r.date_from, r.date_to].setdefault(r.page, r)
+    lines = []
+    for window in pages.values():
+        records, page = [], 1
+        while page in window and page <= 24 and (found := json.loads(window[page].body)["records"]):
+            records, page = records + found, page + 1
+        if page in window and page <= 24:
+            stamp = window[page].fetched_at.isoformat(timespec="milliseconds") + "Z"
+            lines += [(json.dumps(record | {"datalog": stamp}),) for record in records]
+    expected = current_surveys(flatten_surveys(parse_lines(spark.createDataFrame(lines, "line string"), keep=())))
+    assert lines and same_rows(loads.pages_to_trusted(spark, data_dir("sf0.001"), tmp), expected)
+
+
+def test_members_of_all_pages_become_columns(spark, tmp):
+    """Responses made up for the test: members come and go and change their kind."""
+    records = [[{"id": 1, "amount": 2, "tags": ["a"]}, {"id": 2, "amount": 1.5}], [{"id": 3, "late": True, "store": {"id": 5}}, {"id": 4, "late": "x"}], []]
+    rows = [(i, "a", "2024-01-01", "2024-01-06", i, 200, dt.datetime(2024, 1, 7), json.dumps({"records": r})) for i, r in enumerate(records, 1)]
+    spark.createDataFrame(rows, "request_id long, source string, date_from string, date_to string, page int, status int, fetched_at timestamp, body string").write.parquet(f"{tmp}/api_pages.parquet")
+    got = {r.id: r.asDict() for r in loads.union_page_records(spark, tmp).collect()}
+    none = {"amount": None, "late": None, "store": None, "tags": None}
+    assert got == {1: none | {"id": 1, "amount": 2.0, "tags": '["a"]'}, 2: none | {"id": 2, "amount": 1.5},
+                   3: none | {"id": 3, "late": "true", "store": '{"id":5}'}, 4: none | {"id": 4, "late": "x"}}

@@ -92,3 +92,12 @@ def test_union_batches_fills_missing_columns(spark):
     b = spark.createDataFrame([(2, 5)], "id long, b long")
     u = batches.union_batches(a, b).orderBy("id").collect()
     assert [tuple(r) for r in u] == [(1, "x", None), (2, None, 5)]
+
+
+def test_identical_nested_rows_are_counted(spark):
+    """Rows made up for the test: nulls, null structs, empty lists and null elements all differ."""
+    rows = [(1, ("a", ["x"])), (1, ("a", ["x"])), (1, ("a", ["x", None])), (1, ("a", [])), (1, ("a", None)), (1, (None, None)), (1, None), (1, None),
+            (1, ("null", None)), (None, None), (1, ('a","b', None))]
+    df = spark.createDataFrame(rows, "id long, nested struct<t string, l array<string>>")
+    got = sorted(r.copies for r in landing_log.identical_rows(df, "id").collect())
+    assert got == [1] * 7 + [2, 2]

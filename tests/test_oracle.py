@@ -59,6 +59,8 @@ CASES = [
     (landing_log.motive_cooccurrence, oracle_sql.MOTIVE_COOCCURRENCE_SQL),
     (loads.page_counts, oracle_sql.PAGE_COUNTS_SQL),
     (loads.advance_cursor, oracle_sql.ADVANCE_CURSOR_SQL),
+    (landing_log.motive_trend_by_month, oracle_sql.MOTIVE_TREND_BY_MONTH_SQL),
+    (loads.cursor_lag, oracle_sql.CURSOR_LAG_SQL),
     (reports.detractor_recovery, oracle_sql.DETRACTOR_RECOVERY_SQL),
     (publications.trusted_table_changes, oracle_sql.TRUSTED_TABLE_CHANGES_SQL),
 ]
