@@ -25,7 +25,8 @@ from snapflow.session import stored, table_path
 #: Most labelled texts to learn from, drawn evenly from all of them.
 SAMPLE_TEXTS = 4_000
 DIMENSIONS = 16
-NEIGHBOURS = 15
+#: Few, so that rare kinds of bad texts are outvoted less in small samples; chosen by cross-validation on labelled rows.
+NEIGHBOURS = 5
 GOOD = 0.7
 #: Kinds of bytes: lower-case and all non-ASCII letters, capitals, digits, blanks, line ends, and each sign by itself.
 KINDS = 6 + len(string.punctuation)
