@@ -557,3 +557,74 @@ SELECT s.source, s."cursor", date_diff('day', coalesce(s."cursor", DATE '2024-01
        (SELECT count(*) FROM ({BACKFILL_WINDOWS_SQL}) w WHERE w.source = s.source) AS windows_to_land
 FROM ({CURSOR_STATE_SQL}) s
 """
+
+CUSTOMER_FIRST_VS_REPEAT_NPS_SQL = f"""
+WITH answers AS (
+  SELECT customer_id, rating_value,
+         CASE WHEN row_number() OVER (PARTITION BY customer_id ORDER BY "rating_dateTime", id NULLS LAST) = 1 THEN 'first' ELSE 'later' END AS answer
+  FROM ({CURRENT_SURVEYS_SQL}) c
+  WHERE customer_id IS NOT NULL AND "rating_dateTime" IS NOT NULL AND rating_value BETWEEN 0 AND 10)
+SELECT k.answer, count(DISTINCT customer_id) AS n_customers, count(rating_value) AS n_answers, count(*) FILTER (WHERE rating_value >= 9) AS promoters,
+       count(*) FILTER (WHERE rating_value <= 6) AS detractors,
+       CASE WHEN count(rating_value) > 0 THEN CAST(100 AS DOUBLE) * (promoters - detractors) / n_answers END AS nps
+FROM (VALUES ('first'), ('later')) k(answer) LEFT JOIN answers a ON a.answer = k.answer GROUP BY k.answer
+"""
+
+_BALANCE = "CASE WHEN {0} BETWEEN 9 AND 10 THEN 100.0 WHEN {0} BETWEEN 7 AND 8 THEN 0.0 WHEN {0} BETWEEN 0 AND 6 THEN -100.0 END"
+
+MOTIVE_NPS_IMPACT_SQL = f"""
+WITH {_CURRENT_WITH_LISTS},
+mentions AS (SELECT DISTINCT x.id, x.polarity, x.motive FROM ({_CURRENT_MOTIVES}) x),
+scored AS (SELECT id, CAST({_BALANCE.format("rating_value")} AS DOUBLE) AS b FROM cur WHERE rating_value BETWEEN 0 AND 10),
+motives AS (SELECT DISTINCT polarity, motive FROM mentions m JOIN scored s ON s.id IS NOT DISTINCT FROM m.id)
+SELECT k.polarity, k.motive, count(m.motive) AS n_surveys, avg(b) FILTER (WHERE m.motive IS NOT NULL) AS nps_with,
+       avg(b) FILTER (WHERE m.motive IS NULL) AS nps_without, nps_with - nps_without AS impact
+FROM motives k CROSS JOIN scored s
+LEFT JOIN mentions m ON m.polarity = k.polarity AND m.motive = k.motive AND m.id IS NOT DISTINCT FROM s.id
+GROUP BY k.polarity, k.motive
+"""
+
+NPS_BEFORE_AFTER_EDITS_SQL = f"""
+WITH edits AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(revisions_history_rating_old), '-?[0-9]+') THEN TRY_CAST(trim(revisions_history_rating_old) AS BIGINT) END AS old_value,
+         {_PLAIN_AT} AS rev_at
+  FROM revision_history WHERE revisions_history_rating_old IS NOT NULL OR revisions_history_rating_new IS NOT NULL),
+firsts AS (
+  SELECT * FROM edits WHERE rev_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY satisfaction_survey_id, satisfaction_survey_datalog, "satisfaction_survey_rating_lastUpdate"
+                             ORDER BY rev_at, old_value NULLS LAST) = 1),
+both_scores AS (
+  SELECT c.store_id, f.rev_at, c.rating_value AS later, CASE WHEN f.rev_at IS NULL THEN c.rating_value ELSE f.old_value END AS earlier
+  FROM ({CURRENT_SURVEYS_SQL}) c LEFT JOIN firsts f ON c.id = f.satisfaction_survey_id AND c.datalog = f.satisfaction_survey_datalog
+    AND c."rating_lastUpdate" = f."satisfaction_survey_rating_lastUpdate")
+SELECT store_id, count(rev_at) AS n_edited, CAST(avg({_BALANCE.format("earlier")}) AS DOUBLE) AS nps_before,
+       CAST(avg({_BALANCE.format("later")}) AS DOUBLE) AS nps_after
+FROM both_scores GROUP BY store_id
+"""
+
+NPS_CHANGE_DRIVERS_SQL = f"""
+WITH a AS (SELECT {_MONTH} AS month, store_id, CAST({_BALANCE.format("rating_value")} AS DOUBLE) AS b
+           FROM ({CURRENT_SURVEYS_SQL}) c WHERE "rating_dateTime" IS NOT NULL AND rating_value BETWEEN 0 AND 10),
+months AS (SELECT month, count(*) AS n, avg(b) AS nps, lag(month) OVER (ORDER BY month) AS former FROM a GROUP BY month),
+stores AS (SELECT month, store_id, count(*) AS n, avg(b) AS nps FROM a GROUP BY month, store_id),
+pairs AS (SELECT m.month, m.former, s.store_id FROM months m JOIN stores s ON s.month = m.month WHERE m.former IS NOT NULL
+          UNION SELECT m.month, m.former, s.store_id FROM months m JOIN stores s ON s.month = m.former),
+sides AS (SELECT p.month, p.store_id, m0.nps AS n0, m1.nps AS n1, coalesce(x.n / m0.n, 0) AS w0, coalesce(y.n / m1.n, 0) AS w1,
+                 coalesce(x.nps, y.nps) AS s0, coalesce(y.nps, x.nps) AS s1
+          FROM pairs p JOIN months m0 ON m0.month = p.former JOIN months m1 ON m1.month = p.month
+          LEFT JOIN stores x ON x.month = p.former AND x.store_id IS NOT DISTINCT FROM p.store_id
+          LEFT JOIN stores y ON y.month = p.month AND y.store_id IS NOT DISTINCT FROM p.store_id)
+SELECT month, store_id, round((w0 + w1) / 2 * (s1 - s0), 6) AS score_effect, round((w1 - w0) * (s0 + s1 - n0 - n1) / 2, 6) AS mix_effect FROM sides
+"""
+
+SURVEY_REVISION_DIFF_SQL = f"""
+SELECT satisfaction_survey_id AS id, "revisions_callOperator" AS "callOperator", "revisions_dateTime" AS "dateTime",
+       list_filter(['comment', 'rating', 'reversed'], lambda f:
+         (f = 'comment' AND revisions_history_comment_old IS DISTINCT FROM revisions_history_comment_new)
+         OR (f = 'rating' AND revisions_history_rating_old IS DISTINCT FROM revisions_history_rating_new)
+         OR (f = 'reversed' AND revisions_history_reversed_old IS DISTINCT FROM revisions_history_reversed_new)) AS changed,
+       revisions_history_comment_old AS comment_old, revisions_history_comment_new AS comment_new,
+       revisions_history_rating_old AS rating_old, revisions_history_rating_new AS rating_new,
+       revisions_history_reversed_old AS reversed_old, revisions_history_reversed_new AS reversed_new
+FROM ({CURRENT_REVISIONS_SQL}) r
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from snapflow.plans import history, landing_log, loads, oracle_sql, publications, reports, zones
+from snapflow.plans import comparisons, history, landing_log, loads, oracle_sql, publications, reports, zones
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -63,6 +63,11 @@ CASES = [
     (loads.cursor_lag, oracle_sql.CURSOR_LAG_SQL),
     (reports.detractor_recovery, oracle_sql.DETRACTOR_RECOVERY_SQL),
     (publications.trusted_table_changes, oracle_sql.TRUSTED_TABLE_CHANGES_SQL),
+    (comparisons.customer_first_vs_repeat_nps, oracle_sql.CUSTOMER_FIRST_VS_REPEAT_NPS_SQL),
+    (comparisons.motive_nps_impact, oracle_sql.MOTIVE_NPS_IMPACT_SQL),
+    (comparisons.nps_before_after_edits, oracle_sql.NPS_BEFORE_AFTER_EDITS_SQL),
+    (comparisons.nps_change_drivers, oracle_sql.NPS_CHANGE_DRIVERS_SQL),
+    (comparisons.survey_revision_diff, oracle_sql.SURVEY_REVISION_DIFF_SQL),
 ]
 
 
