@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.scores import is_detractor, is_valid_score
+from snapflow.functions.times import parse_time
 from snapflow.operators.components import connected_components, star_links
 from snapflow.operators.similarity import near_duplicate_pairs
 from snapflow.operators.text_model import score_documents, train_word_weights
@@ -53,21 +54,46 @@ def identity_links(snapshots: DataFrame) -> DataFrame:
     return c.select("customer_id", F.explode(values).alias("value")).distinct()
 
 
+def identities(snapshots: DataFrame) -> DataFrame:
+    """Stored ``(customer_id, cluster_id)`` of every customer id; ``cluster_id`` is the least id of the same person."""
+    labels = connected_components(star_links(identity_links(snapshots), "customer_id", "value"))
+    ids = snapshots.select(F.col("customer.id").alias("customer_id")).where("customer_id is not null").distinct()
+    return stored(ids.join(labels, F.col("customer_id") == F.col("node"), "left")
+                  .select("customer_id", F.coalesce("label", "customer_id").alias("cluster_id")), "identities")
+
+
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids grouped transitively through a shared e-mail, phone or taxpayer number.
 
     Ids without any link to another id form a cluster of their own.
     """
     use_utc(spark)
-    snapshots = read_snapshots(spark, tables_dir)
-    labels = connected_components(star_links(identity_links(snapshots), "customer_id", "value"))
-    ids = snapshots.select(F.col("customer.id").alias("customer_id")).where("customer_id is not null").distinct()
-    clusters = stored(ids.join(labels, F.col("customer_id") == F.col("node"), "left")
-                      .select("customer_id", F.coalesce("label", "customer_id").alias("cluster_id")), "identities")
+    clusters = identities(read_snapshots(spark, tables_dir))
     sizes = stored(clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "identities")
     return clusters.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
 
 
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per person: all their customer ids and the latest known e-mail, phone, name and taxpayer number.
+
+    Each value is the one given with the latest answer that has it, then the latest landing, then the
+    greatest. Rows are reduced to one per customer id and survey before they meet the identities.
+    """
+    use_utc(spark)
+    snapshots = read_snapshots(spark, tables_dir)
+    text = lambda c: F.nullif(F.trim(c), F.lit(""))
+    contact = {"email": F.lower(text("customer.email")), "phone": text("customer.phone"), "name": text("customer.name"), "cpf": F.col("customer.cpf")}
+    rows = snapshots.where("customer.id is not null").select(
+        F.col("customer.id").alias("customer_id"), "id", parse_time("rating.dateTime").alias("answered"), parse_time("datalog").alias("landed"),
+        *[value.alias(name) for name, value in contact.items()])
+    latest = [F.max(F.when(F.col(name).isNotNull(), F.struct("answered", "landed", name))).alias(name) for name in contact]
+    surveys = rows.groupBy("customer_id", "id").agg(F.max("answered").alias("answered"), *latest)
+    people = surveys.join(identities(snapshots), "customer_id").groupBy(F.col("cluster_id").alias("person_id")).agg(
+        F.array_sort(F.collect_set("customer_id")).alias("customer_ids"), *[F.max(name)[name].alias(name) for name in contact],
+        F.count_distinct("id").alias("n_surveys"), F.max("answered").alias("last_answer"))
+    return people.select("person_id", "customer_ids", *contact, "n_surveys", "last_answer")
+
+
 def comment_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of different current surveys whose comments are nearly identical."""
     use_utc(spark)
