@@ -1,8 +1,8 @@
 """Language identification by character language models.
 
 One interpolated Kneser-Ney model per language is learned from labelled texts. Its n-grams are
-stored as sorted arrays of 64-bit hashes, shared by all languages, with a column of logarithmic
-probabilities for each. A text gets the language whose model has the lowest cross-entropy per
+stored as sorted arrays of 64-bit hashes, shared by all languages, with the probabilities in those
+languages that they occur in. A text gets the language whose model has the lowest cross-entropy per
 character. What texts of a language cost is measured on labelled texts that its model did not
 learn from; a text that even the best model finds stranger than those is rejected.
 """
@@ -33,6 +33,10 @@ FEW_TEXTS, MANY_TEXTS = 20, 100
 #: Deviations of its mean that a short text may cost more than a long one.
 DEVIATIONS = 3
 PIECE = 1 << 20
+#: Probability of a character that a language's texts lack.
+FLOOR = 1e-5
+#: Costs held ready or worked out at a time, over all languages; only time depends on it.
+CELLS = 1 << 23
 BLANK = 32
 UNKNOWN = "und"
 
@@ -60,17 +64,37 @@ def hashes(codes: np.ndarray, order: int) -> np.ndarray:
     return result
 
 
+@dataclass
+class Table:
+    """A value for each language that an n-gram or context occurs in; no space is taken by the others."""
+
+    keys: np.ndarray    # sorted hashes
+    starts: np.ndarray  # where each one's entries start, and the end of the last
+    lang: np.ndarray
+    value: np.ndarray
+
+    def rows(self, keys: np.ndarray, languages: int, missing: float) -> np.ndarray:
+        """The values of ``keys``, with a column for every language."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        row = np.flatnonzero(self.keys[at] == keys)
+        first, size = self.starts[at[row]], self.starts[at[row] + 1] - self.starts[at[row]]
+        entry = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        values = np.full((len(keys), languages), missing)
+        values[np.repeat(row, size), self.lang[entry]] = self.value[entry]
+        return values
+
+
 @dataclass
 class Model:
-    """Models of all languages; row i of a table belongs to hash i of its sorted array."""
+    """Models of all languages."""
 
     languages: list[str]
-    grams: list[tuple[np.ndarray, np.ndarray]]      # by order: hashes, discounted shares per language
-    contexts: list[tuple[np.ndarray, np.ndarray]]   # by order: hashes, weight left for the next lower order
-    top: tuple[np.ndarray, np.ndarray]              # highest order: hashes, cross-entropy per language
-    typical: np.ndarray                             # cross-entropy of texts of each language
-    spread: np.ndarray                              # its deviation for a single character
-    limit: np.ndarray                               # most that long texts of each language may cost
+    grams: list[Table]                   # by order: discounted shares
+    contexts: list[Table]                # by order: weight left for the next lower order
+    top: tuple[np.ndarray, np.ndarray]   # the most frequent n-grams: sorted hashes, costs in every language
+    typical: np.ndarray                  # cross-entropy of texts of each language
+    spread: np.ndarray                   # its deviation for a single character
+    limit: np.ndarray                    # most that long texts of each language may cost
 
     def costs(self, codes: np.ndarray) -> np.ndarray:
         """Summed negative logarithmic probability of a text under each language's model."""
@@ -79,8 +103,10 @@ class Model:
         at = np.minimum(np.searchsorted(found, keys), len(found) - 1)
         seen = found[at] == keys
         total = np.bincount(at[seen], minlength=len(found)) @ costs if len(keys) > len(found) else costs[at[seen]].sum(axis=0)
-        rare = np.flatnonzero(~seen)
-        return total + self.rare_costs(np.stack([codes[rare + i] for i in range(ORDER)])).sum(axis=0)
+        rare, block = np.flatnonzero(~seen), max(1, CELLS // len(self.languages))
+        for start in range(0, len(rare), block):
+            total = total + self.rare_costs(np.stack([codes[rare[start:start + block] + i] for i in range(ORDER)])).sum(axis=0)
+        return total
 
     def text_costs(self, text: str | None) -> tuple[np.ndarray, int]:
         """:meth:`costs` of a whole text and the number of its n-grams, 0 without a letter."""
@@ -98,11 +124,11 @@ class Model:
 
     def rare_costs(self, grams: np.ndarray) -> np.ndarray:
         """Costs of n-grams (one per column), worked out from the lowest order up."""
-        chance = np.full((grams.shape[1], len(self.languages)), 1e-5)
+        chance = np.full((grams.shape[1], len(self.languages)), FLOOR)
         for n in range(1, ORDER + 1):
             part = grams[ORDER - n:]
-            share = _look_up(self.grams[n - 1], _column_hashes(part), 0.0)
-            rest = _look_up(self.contexts[n - 1], _column_hashes(part[:-1]), 1.0)
+            share = self.grams[n - 1].rows(_column_hashes(part), len(self.languages), 0.0)
+            rest = self.contexts[n - 1].rows(_column_hashes(part[:-1]), len(self.languages), 1.0)
             chance = share + rest * chance
         return -np.log(chance)
 
@@ -115,19 +141,17 @@ def _column_hashes(columns: np.ndarray) -> np.ndarray:
     return result
 
 
-def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
-    found, values = table
-    at = np.minimum(np.searchsorted(found, keys), len(found) - 1)
-    return np.where((found[at] == keys)[:, None], values[at], missing)
+def _columns(texts: pd.Series, length: int) -> np.ndarray:
+    """Code points of texts of one length, a text per column."""
+    return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(texts), length).T.astype(np.uint64)
 
 
-def _table(languages: list[str], rows: pd.DataFrame, text: str, value: str, missing: float) -> tuple[np.ndarray, np.ndarray]:
-    """``rows`` (language, text, value) as a sorted hash array and a matrix with a column per language."""
-    wide = rows.pivot_table(index=text, columns="lang", values=value, fill_value=missing).reindex(columns=languages, fill_value=missing)
-    codes = np.array([[ord(c) for c in t] for t in wide.index], np.uint64).reshape(len(wide), -1).T
-    keys = _column_hashes(codes) if len(codes) else np.zeros(len(wide), np.uint64)
-    order = np.argsort(keys)
-    return keys[order], wide.to_numpy(float)[order]
+def _table(languages: list[str], rows: pd.DataFrame, text: str, value: str, length: int) -> Table:
+    """``rows`` (language, text, value) sorted by the hashes of their texts."""
+    keys, lang = _column_hashes(_columns(rows[text], length)), pd.Categorical(rows["lang"], languages).codes.astype(np.int32)
+    order = np.lexsort((lang, keys))
+    found, starts = np.unique(keys[order], return_index=True)
+    return Table(found, np.append(starts, len(order)), lang[order], rows[value].to_numpy(float)[order])
 
 
 def fit(counts: pd.DataFrame, languages: list[str]) -> Model:
@@ -135,27 +159,32 @@ def fit(counts: pd.DataFrame, languages: list[str]) -> Model:
 
     Lower orders count in how many different contexts an n-gram stands, not how often.
     """
-    grams, contexts, level = [], [], counts
-    for _ in range(ORDER):
-        level = level.assign(context=level["gram"].str[:-1])
+    grams, contexts, levels, level = [], [], [], counts
+    for length in range(ORDER, 0, -1):
+        level = level.assign(context=level["gram"].str[:-1], shorter=level["gram"].str[1:])
         total = level.groupby(["lang", "context"])["n"].agg(["sum", "size"]).reset_index()
+        total["rest"] = DISCOUNT * total["size"] / total["sum"]
         level = level.merge(total, on=["lang", "context"])
         level["share"] = (level["n"] - DISCOUNT) / level["sum"]
-        total["rest"] = DISCOUNT * total["size"] / total["sum"]
-        grams.insert(0, _table(languages, level, "gram", "share", 0.0))
-        contexts.insert(0, _table(languages, total, "context", "rest", 1.0))
-        level = level.assign(gram=level["gram"].str[1:]).groupby(["lang", "gram"]).size().rename("n").reset_index()
-    model = Model(languages, grams, contexts, (np.zeros(1, np.uint64), np.zeros((1, len(languages)))), *[np.zeros(0)] * 3)
-    every = np.array([[ord(c) for c in g] for g in counts["gram"].unique()], np.uint64).reshape(-1, ORDER).T
-    keys, costs = _column_hashes(every), model.rare_costs(every)
+        grams.insert(0, _table(languages, level, "gram", "share", length))
+        contexts.insert(0, _table(languages, total, "context", "rest", length - 1))
+        levels.insert(0, level)
+        level = level.groupby(["lang", "shorter"]).size().rename("n").reset_index().rename(columns={"shorter": "gram"})
+    chances = levels[0][["lang", "shorter"]].drop_duplicates().assign(chance=FLOOR)
+    for level in levels:  # what each n-gram costs in its own language
+        own = level.merge(chances, on=["lang", "shorter"])
+        own["chance"] = own["share"] + own["rest"] * own["chance"]
+        chances = own[["lang", "gram", "chance"]].rename(columns={"gram": "shorter"})
+    own["cost"] = -np.log(own["chance"])
+    means = {lang: np.average(g["cost"], weights=g["n"]) for lang, g in own.groupby("lang")}
+    spreads = {lang: np.sqrt(np.average((g["cost"] - means[lang]) ** 2, weights=g["n"])) for lang, g in own.groupby("lang")}
+    typical = np.array([means[x] for x in languages])
+    model = Model(languages, grams, contexts, (np.zeros(0, np.uint64), np.zeros((0, len(languages)))), typical,
+                  np.array([spreads[x] for x in languages]), 1 + 1.5 * typical)  # limits are wide until they are measured
+    frequent = _columns(counts.groupby("gram")["n"].sum().nlargest(max(1, CELLS // len(languages))).index, ORDER)
+    keys, costs = _column_hashes(frequent), model.rare_costs(frequent)
     order = np.argsort(keys)
     model.top = keys[order], costs[order]
-    own = counts.assign(cost=_look_up(model.top, _column_hashes(np.array([[ord(c) for c in g] for g in counts["gram"]], np.uint64).T), 0.0)[
-        np.arange(len(counts)), counts["lang"].map({x: i for i, x in enumerate(languages)})])
-    means = {lang: np.average(g["cost"], weights=g["n"]) for lang, g in own.groupby("lang")}
-    model.typical = np.array([means[x] for x in languages])
-    model.spread = np.array([np.sqrt(np.average((own["cost"][own["lang"] == x] - means[x]) ** 2, weights=own["n"][own["lang"] == x])) for x in languages])
-    model.limit = 1 + 1.5 * model.typical  # wide, until it is measured
     return model
 
 

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -83,6 +84,53 @@ def test_texts_of_a_language_not_learned_are_rejected(spark):
         assert share[True] < 0.05 and share[False] > 0.98, (left_out, share)
 
 
+def plain_chance(grams, gram):
+    """Interpolated Kneser-Ney probability of a string's last character, from its definition.
+
+    ``grams`` counts the longest strings; shorter ones count the different characters before them.
+    """
+    if not gram:
+        return language.FLOOR
+    level = grams
+    while len(next(iter(level))) > len(gram):
+        level = Counter(g[1:] for g in level)
+    after = {g: n for g, n in level.items() if g[:-1] == gram[:-1]}
+    lower = plain_chance(grams, gram[1:])
+    if not after:
+        return lower
+    total = sum(after.values())
+    return max(level[gram] - language.DISCOUNT, 0) / total + language.DISCOUNT * len(after) / total * lower
+
+
+@pytest.mark.parametrize("cells", [8, 1 << 20])
+def test_costs_follow_the_definition_of_the_models(monkeypatch, cells):
+    """Whatever number of costs is held ready."""
+    monkeypatch.setattr(language, "CELLS", cells)
+    texts = {"de": "der hund und das haus und der hut", "en": "the cat and the hat and the house", "fr": "le chat et la maison été"}
+    spelled = lambda text: "".join(map(chr, language.letters_of(text).tolist()))
+    cut = lambda text: [spelled(text)[i:i + language.ORDER] for i in range(len(spelled(text)) - language.ORDER + 1)]
+    grams = {lang: Counter(cut(text)) for lang, text in texts.items()}
+    model = language.fit(pd.DataFrame([(lang, g, n) for lang in grams for g, n in grams[lang].items()], columns=["lang", "gram", "n"]), sorted(texts))
+    for text in [*texts.values(), "the house of the zebra", "ß 𝒳 hut"]:
+        expected = [-sum(np.log(plain_chance(grams[lang], g)) for g in cut(text)) for lang in model.languages]
+        assert np.allclose(model.text_costs(text)[0], expected)
+    own = [np.mean([-np.log(plain_chance(grams[lang], g)) for g in cut(texts[lang])]) for lang in model.languages]
+    assert np.allclose(model.typical, own)
+
+
+def test_two_hundred_languages(spark):
+    """Languages made up for the test, each with 60 words of its own."""
+    rng = random.Random(5)
+    words = [["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 8))) for _ in range(60)] for _ in range(200)]
+    text = lambda i: " ".join(rng.choices(words[i], k=80))
+    rows = lambda each: spark.createDataFrame([(i * each + k, text(i), f"l{i:03}") for i in range(200) for k in range(each)], "doc_id long, text string, lang string")
+    model = language.learn(rows(4))
+    entries = sum(len(t.value) for t in model.grams)
+    assert len(model.languages) == 200 and entries < 5 * len(model.grams[-1].keys)  # far from a value for each language
+    got = rows(1).select("lang", language.predicted(spark, F.col("text"), model)["lang_pred"].alias("found")).collect()
+    assert np.mean([r.lang == r.found for r in got]) > 0.99
+
+
 def test_language_of_odd_texts(spark):
     model = language.learn(spark.createDataFrame([(1, "the cat and the hat " * 50, "en"), (2, "der hund und das haus " * 50, "de"), (3, "x", None)], "doc_id long, text string, lang string"))
     texts = [None, "", "12 !?", "THE cat", "das Haus " * 20_000, "zqxj kvwq " * 30]  # made up
