@@ -75,16 +75,18 @@ def load_accounts(spark: SparkSession, log: DataFrame, answers: Callable[[DataFr
     return report
 
 
-def load_accounts_from_api(spark: SparkSession, url: str, log: DataFrame, root: str, now: dt.datetime, **options: str) -> DataFrame:
-    """:func:`load_accounts` with responses fetched from the API at ``url``.
+def api_answers(url: str, **options: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that fetches the responses to the windows it is given from the API at ``url``.
 
     ``options`` are those of :func:`snapflow.sources.api.fetch_windows`. The responses are stored before
     anything is landed, so each window is fetched once.
     """
-    def answers(windows: DataFrame) -> DataFrame:
-        return stored(fetch_windows(windows, url, **options).withColumn("request_id", F.monotonically_increasing_id()), "responses")
+    return lambda windows: stored(fetch_windows(windows, url, **options).withColumn("request_id", F.monotonically_increasing_id()), "responses")
+
 
-    return load_accounts(spark, log, answers, root, now)
+def load_accounts_from_api(spark: SparkSession, url: str, log: DataFrame, root: str, now: dt.datetime, **options: str) -> DataFrame:
+    """:func:`load_accounts` with responses fetched by :func:`api_answers`."""
+    return load_accounts(spark, log, api_answers(url, **options), root, now)
 
 
 def load_api_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, now: dt.datetime = RUN_AT) -> DataFrame:

@@ -87,8 +87,8 @@ def run_account_stream(spark: SparkSession, root: str, log: DataFrame, answers:
                        every: str | None = None, windows: int = WINDOWS_PER_BATCH) -> DataFrame:
     """Run the stream whose records, positions and progress are kept at ``root``; returns the records received.
 
-    ``answers`` gives the API's responses to the windows it is handed, for example through
-    :func:`snapflow.sources.api.fetch_windows`; store them there if asking again could give others. With an interval
+    ``answers`` gives the API's responses to the windows it is handed; for the live API, pass
+    :func:`snapflow.plans.accounts.api_answers`. With an interval
     ``every``, such as ``"10 minutes"``, the stream goes on until it is stopped; without one it ends
     once no account moves on.
     """

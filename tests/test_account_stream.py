@@ -6,10 +6,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from snapflow.plans.accounts import api_answers
 from snapflow.sources import versioned
 from snapflow.streaming import accounts
 from tests.conftest import data_dir, same_rows
-from tests.test_accounts import expected_outcomes
+from tests.test_accounts import expected_outcomes, write_page
 
 PAGES = "request_id long, source string, date_from string, date_to string, page int, status int, fetched_at timestamp, body string"
 TODAY = dt.date(2024, 1, 13)
@@ -90,3 +91,13 @@ def test_a_batch_stopped_before_its_publication_leaves_nothing(spark, tmp, monke
     assert load() and accounts.received_records(spark, tmp).count() == 3
     new = log.union(spark.createDataFrame([("c", "2024-01-10")], log.schema))
     assert same_rows(accounts.positions(spark, tmp, new).where("source = 'c'").select(F.col("cursor").cast("string")), spark.createDataFrame([("2024-01-10",)], "c string"))
+
+
+def test_responses_fetched_from_an_api(spark, tmp):
+    """Responses made up for the test."""
+    for day in (1, 6, 11):
+        write_page(f"{tmp}/api", "a", f"2024-01-{day:02}", 1, [{"id": day}, {"id": -day}])
+        write_page(f"{tmp}/api", "a", f"2024-01-{day:02}", 2, [])
+    log = spark.createDataFrame([("a", None)], "source string, last_process string")
+    got = accounts.run_account_stream(spark, f"{tmp}/stream", log, api_answers(f"{tmp}/api/{{source}}", transport="file"), lambda: TODAY)
+    assert sorted((r.date_from.day, r.page, r.position, r.id) for r in got.collect()) == [(d, 1, i, d * s) for d in (1, 6, 11) for i, s in ((1, 1), (2, -1))]
