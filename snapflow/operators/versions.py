@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from snapflow.session import stored
 from snapflow.survey import REVISION_VERSION_KEY, SURVEY_VERSION_KEY
 
 UPDATE_COL = "rating_lastUpdate"
@@ -59,6 +60,32 @@ def current_surveys(surveys: DataFrame) -> DataFrame:
     return latest_per_key(surveys, ["id"])
 
 
+def current_values(surveys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The chosen ``columns`` of :func:`current_surveys`, without moving or comparing whole rows.
+
+    Only the version key and ``columns`` are read, and each id is reduced to one row before the
+    shuffle. The other columns matter just where rows tie on the latest version key and differ in
+    ``columns``, which replayed loads do not cause; the tied rows of such ids are read again whole.
+    """
+    version = [UPDATE_COL, INGEST_COL]
+    values = [c for c in columns if c not in SURVEY_VERSION_KEY]
+    greatest = F.max(F.struct(*version, *values)).alias("greatest")
+    if not values:
+        return surveys.groupBy("id").agg(greatest).select("id", "greatest.*").select(*columns)
+    # Nulls are the oldest in both: the lowest value for the maximum, the highest for the minimum.
+    newest_first = [F.coalesce(-F.unix_micros(c), F.lit(2 ** 63 - 1)).alias(c) for c in version]
+    least = F.min(F.struct(*newest_first, F.struct(*values).alias("values"))).alias("least")
+    differ = ~F.struct(*[F.col(f"greatest.{c}") for c in values]).eqNullSafe(F.col("least.values"))
+    seen = Observation()
+    found = stored(surveys.groupBy("id").agg(greatest, least).select("id", "greatest.*", differ.alias("contested"))
+                   .observe(seen, F.count_if("contested").alias("contested")), "current-values")
+    settled = found.where("not contested").select(*columns)
+    if not seen.get["contested"]:
+        return settled
+    tied = match_version(surveys, found.where("contested"), SURVEY_VERSION_KEY, SURVEY_VERSION_KEY, null_safe=True)
+    return settled.union(current_surveys(tied).select(*columns))
+
+
 def match_version(child: DataFrame, parent: DataFrame, child_key: Sequence[str] = REVISION_VERSION_KEY,
                   parent_key: Sequence[str] = SURVEY_VERSION_KEY, null_safe: bool = False,
                   how: str = "left_semi") -> DataFrame:

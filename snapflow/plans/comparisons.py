@@ -32,7 +32,8 @@ def customer_first_vs_repeat_nps(spark: SparkSession, tables_dir: str) -> DataFr
     many answers costs no more than others.
     """
     use_utc(spark)
-    answers = current_from_history(spark, tables_dir).where(is_valid_score() & F.col("customer_id").isNotNull() & F.col("rating_dateTime").isNotNull())
+    answers = current_from_history(spark, tables_dir, "customer_id", "id", "rating_dateTime", "rating_value").where(
+        is_valid_score() & F.col("customer_id").isNotNull() & F.col("rating_dateTime").isNotNull())
     first = F.min(F.struct("rating_dateTime", F.col("id").isNull().alias("no_id"), "id", "rating_value"))["rating_value"]
     customers = answers.groupBy("customer_id").agg(first.alias("first"), *nps_counts(passives=False))
     started = {"promoters": is_promoter("first").cast("long"), "detractors": is_detractor("first").cast("long")}
@@ -67,7 +68,7 @@ def nps_before_after_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     one per survey version before they meet the surveys.
     """
     use_utc(spark)
-    surveys = current_from_history(spark, tables_dir).select(*SURVEY_VERSION_KEY, "store_id", "rating_value")
+    surveys = current_from_history(spark, tables_dir, *SURVEY_VERSION_KEY, "store_id", "rating_value")
     text = F.trim("revisions_history_rating_old")
     edits = revision_history(spark, tables_dir).select(
         *[F.col(r).alias(s) for r, s in zip(REVISION_VERSION_KEY, SURVEY_VERSION_KEY)], parse_plain_time("revisions_dateTime").alias("at"),
@@ -88,7 +89,8 @@ def nps_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     over all stores of a month they add up to the whole change.
     """
     use_utc(spark)
-    answers = current_from_history(spark, tables_dir).where(is_valid_score() & F.col("rating_dateTime").isNotNull())
+    answers = current_from_history(spark, tables_dir, "store_id", "rating_dateTime", "rating_value").where(
+        is_valid_score() & F.col("rating_dateTime").isNotNull())
     stores = answers.groupBy(utc_month("rating_dateTime").alias("month"), "store_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(_balance()).alias("balance"))
     calendar = Window.orderBy("month")  # one row per month
@@ -110,7 +112,7 @@ def nps_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def survey_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current revisions with the old and new comment, score and reversed flag side by side, and which of them changed."""
     use_utc(spark)
-    revisions = versions.current_revisions(revision_history(spark, tables_dir), current_from_history(spark, tables_dir))
+    revisions = versions.current_revisions(revision_history(spark, tables_dir), current_from_history(spark, tables_dir, *SURVEY_VERSION_KEY))
     fields = ["comment", "rating", "reversed"]
     value = lambda field, side: F.col(f"revisions_history_{field}_{side}")
     changed = F.array_compact(F.array(*[F.when(~value(f, "old").eqNullSafe(value(f, "new")), F.lit(f)) for f in fields]))

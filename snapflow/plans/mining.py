@@ -97,7 +97,7 @@ def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comment_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of different current surveys whose comments are nearly identical."""
     use_utc(spark)
-    cur = current_from_history(spark, tables_dir).where(F.col("id").isNotNull())
+    cur = current_from_history(spark, tables_dir, "id", "rating_comment").where(F.col("id").isNotNull())
     return near_duplicate_pairs(cur, "id", "rating_comment", threshold=threshold).select("id_a", "id_b", "similarity")
 
 
@@ -107,7 +107,7 @@ def detractor_comment_model(spark: SparkSession, tables_dir: str, folds: int = 5
     Surveys with ``id % folds == 0`` are held out and scored; the others train the model.
     """
     use_utc(spark)
-    cur = current_from_history(spark, tables_dir)
+    cur = current_from_history(spark, tables_dir, "id", "rating_value", "rating_comment")
     docs = (cur.where(F.col("id").isNotNull() & is_valid_score() & F.col("rating_comment").rlike(r"\S"))
             .select("id", is_detractor().alias("label"), "rating_comment", word_list().alias("__w"))
             .select("id", "label", comment_tokens("__w").alias("words")))

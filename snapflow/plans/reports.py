@@ -22,25 +22,25 @@ from snapflow.survey import REVISION_VERSION_KEY, SURVEY_VERSION_KEY
 NPS_COLUMNS = ["responses", "valid", "promoters", "passives", "detractors", "nps"]
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     use_utc(spark)
-    return current_from_history(spark, tables_dir)
+    return current_from_history(spark, tables_dir, *columns)
 
 
 def nps_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net Promoter Score of every store (null store as one group)."""
-    return nps_report(_current(spark, tables_dir), ["store_id"]).select("store_id", *NPS_COLUMNS)
+    return nps_report(_current(spark, tables_dir, "store_id", "rating_value"), ["store_id"]).select("store_id", *NPS_COLUMNS)
 
 
 def nps_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net Promoter Score per UTC month of response (null response time as one group)."""
-    cur = _current(spark, tables_dir).withColumn("month", utc_month("rating_dateTime"))
+    cur = _current(spark, tables_dir, "rating_dateTime", "rating_value").withColumn("month", utc_month("rating_dateTime"))
     return nps_report(cur, ["month"]).select("month", *NPS_COLUMNS)
 
 
 def nps_by_store_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net Promoter Score per store and UTC month of response."""
-    cur = _current(spark, tables_dir).withColumn("month", utc_month("rating_dateTime"))
+    cur = _current(spark, tables_dir, "store_id", "rating_dateTime", "rating_value").withColumn("month", utc_month("rating_dateTime"))
     return nps_report(cur, ["store_id", "month"]).select("store_id", "month", *NPS_COLUMNS)
 
 
@@ -51,23 +51,23 @@ def normalized_journey(c: str = "journey"):
 
 def nps_by_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net Promoter Score per customer journey, case and surrounding blanks ignored."""
-    cur = _current(spark, tables_dir).withColumn("journey", normalized_journey())
+    cur = _current(spark, tables_dir, "journey", "rating_value").withColumn("journey", normalized_journey())
     return nps_report(cur, ["journey"]).select("journey", *NPS_COLUMNS)
 
 
 def nps_by_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net Promoter Score per attending employee."""
-    return nps_report(_current(spark, tables_dir), ["employee_id"]).select("employee_id", *NPS_COLUMNS)
+    return nps_report(_current(spark, tables_dir, "employee_id", "rating_value"), ["employee_id"]).select("employee_id", *NPS_COLUMNS)
 
 
 def nps_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net Promoter Score per answer channel, exact text."""
-    return nps_report(_current(spark, tables_dir), ["rating_source"]).select("rating_source", *NPS_COLUMNS)
+    return nps_report(_current(spark, tables_dir, "rating_source", "rating_value"), ["rating_source"]).select("rating_source", *NPS_COLUMNS)
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and share of every score value among current surveys (null and out-of-range included)."""
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, "rating_value")
     counts = cur.groupBy("rating_value").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("__all"))
     return (with_total(counts, total)
@@ -79,7 +79,7 @@ LEVELS = {0: "store_journey", 1: "store", 2: "journey", 3: "all"}
 
 def nps_cube_store_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net Promoter Score for each store and journey pair, with store, journey and overall subtotals."""
-    cur = _current(spark, tables_dir).withColumn("journey", normalized_journey())
+    cur = _current(spark, tables_dir, "store_id", "journey", "rating_value").withColumn("journey", normalized_journey())
     cube = cur.cube("store_id", "journey").agg(*nps_counts(passives=False), F.grouping_id().alias("__g"))
     level = F.create_map(*[x for k, v in LEVELS.items() for x in (F.lit(k), F.lit(v))])[F.col("__g")]
     return cube.select(level.alias("level"), "store_id", "journey", "valid", nps_value().alias("nps"))
@@ -87,7 +87,7 @@ def nps_cube_store_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def employee_scorecard(spark: SparkSession, tables_dir: str, min_valid: int = 5) -> DataFrame:
     """Each employee's score and rank within the store they served (pairs with enough answers)."""
-    cur = _current(spark, tables_dir).where(F.col("store_id").isNotNull() & F.col("employee_id").isNotNull())
+    cur = _current(spark, tables_dir, "store_id", "employee_id", "rating_value").where(F.col("store_id").isNotNull() & F.col("employee_id").isNotNull())
     per = (cur.groupBy("store_id", "employee_id").agg(*nps_counts(passives=False))
            .where(F.col("valid") >= min_valid).withColumn("nps", nps_value()))
     w = Window.partitionBy("store_id").orderBy(F.col("nps").desc(), F.col("valid").desc(), F.col("employee_id").asc())
@@ -96,7 +96,7 @@ def employee_scorecard(spark: SparkSession, tables_dir: str, min_valid: int = 5)
 
 def store_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store, monthly score and its change against the store's previous month with answers."""
-    cur = (_current(spark, tables_dir).where(F.col("store_id").isNotNull())
+    cur = (_current(spark, tables_dir, "store_id", "rating_dateTime", "rating_value").where(F.col("store_id").isNotNull())
            .withColumn("month", utc_month("rating_dateTime")).where(F.col("month").isNotNull()))
     per = (cur.groupBy("store_id", "month").agg(*nps_counts(passives=False))
            .where(F.col("valid") >= 1).withColumn("nps", nps_value()))
@@ -111,7 +111,7 @@ def store_rank_by_nps(spark: SparkSession, tables_dir: str, min_valid: int = 30)
     The ranking window sees one row per store after aggregation; stores are a fixed set of
     a few hundred, so the single ordered partition stays small at any data volume.
     """
-    cur = _current(spark, tables_dir).where(F.col("store_id").isNotNull())
+    cur = _current(spark, tables_dir, "store_id", "rating_value").where(F.col("store_id").isNotNull())
     per = (cur.groupBy("store_id").agg(*nps_counts(passives=False))
            .where(F.col("valid") >= min_valid).withColumn("nps", nps_value()))
     w = Window.orderBy(F.col("nps").desc(), F.col("valid").desc(), F.col("store_id").asc())
@@ -124,7 +124,7 @@ def nps_by_day_rolling(spark: SparkSession, tables_dir: str, days: int = 28) ->
     Answers are first counted per day (map-side combined); the calendar and the rolling
     window then work on one row per day, a few hundred rows per year of data.
     """
-    cur = _current(spark, tables_dir).withColumn("day", utc_date("rating_dateTime")).where(F.col("day").isNotNull())
+    cur = _current(spark, tables_dir, "rating_dateTime", "rating_value").withColumn("day", utc_date("rating_dateTime")).where(F.col("day").isNotNull())
     daily = cur.groupBy("day").agg(*nps_counts(passives=False))
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
@@ -141,7 +141,7 @@ def nps_by_day_rolling(spark: SparkSession, tables_dir: str, days: int = 28) ->
 
 def detractor_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current detractors (score 0..6) whose current version has no revision at all."""
-    cur = _current(spark, tables_dir).where(F.col("id").isNotNull() & is_detractor())
+    cur = _current(spark, tables_dir, *SURVEY_VERSION_KEY, "store_id", "rating_value", "rating_dateTime", "rating_comment").where(F.col("id").isNotNull() & is_detractor())
     revs = revision_history(spark, tables_dir)
     open_items = versions.match_version(cur, revs, child_key=versions.SURVEY_VERSION_KEY,
                                         parent_key=versions.REVISION_VERSION_KEY, how="left_anti")
@@ -150,7 +150,7 @@ def detractor_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_delay_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store: how many answers have both times, and mean and max hours from purchase to answer."""
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, "store_id", "timestamp", "rating_dateTime")
     delay = F.when(F.col("timestamp").isNotNull() & F.col("rating_dateTime").isNotNull(),
                    hours_between("rating_dateTime", "timestamp"))
     return (cur.withColumn("__d", delay).groupBy("store_id")
@@ -163,7 +163,7 @@ def approx_response_delay_quantiles(spark: SparkSession, tables_dir: str, accura
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches map-side; with
     ``accuracy`` 10000 the rank error is at most n / 10000.
     """
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, "store_id", "timestamp", "rating_dateTime")
     delay = F.when(F.col("timestamp").isNotNull() & F.col("rating_dateTime").isNotNull(),
                    hours_between("rating_dateTime", "timestamp"))
     q = F.percentile_approx("__d", [0.5, 0.9], accuracy)
@@ -173,7 +173,7 @@ def approx_response_delay_quantiles(spark: SparkSession, tables_dir: str, accura
 
 def customer_response_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: answers, valid answers, mean valid score, detractor answers, first and last answer."""
-    cur = _current(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    cur = _current(spark, tables_dir, "customer_id", "rating_value", "rating_dateTime").where(F.col("customer_id").isNotNull())
     valid_value = F.when(is_valid_score(), F.col("rating_value"))
     return cur.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_surveys"),
@@ -187,7 +187,7 @@ def customer_response_history(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def repeat_detractors(spark: SparkSession, tables_dir: str, min_detractor: int = 2) -> DataFrame:
     """Customers who were detractors in at least ``min_detractor`` current surveys."""
-    cur = _current(spark, tables_dir).where(F.col("customer_id").isNotNull() & is_detractor())
+    cur = _current(spark, tables_dir, "customer_id", "store_id", "rating_value", "rating_dateTime").where(F.col("customer_id").isNotNull() & is_detractor())
     per = cur.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_detractor"),
         F.count_distinct("store_id").alias("n_stores"),
@@ -201,8 +201,8 @@ def late_arrivals(spark: SparkSession, tables_dir: str, max_days: int = 7) -> Da
     use_utc(spark)
     hist = survey_history(spark, tables_dir)
     first = hist.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("datalog").alias("first_landed"))
-    cur = versions.current_surveys(hist).where(F.col("id").isNotNull() & F.col("rating_dateTime").isNotNull())
-    joined = cur.select("id", "store_id", "rating_dateTime").join(first, "id")
+    cur = versions.current_values(hist, ["id", "store_id", "rating_dateTime"])
+    joined = cur.where(F.col("rating_dateTime").isNotNull()).join(first, "id")
     lag_us = F.unix_micros("first_landed") - F.unix_micros("rating_dateTime")
     day_us = 86_400_000_000
     return (joined.where(lag_us > F.lit(max_days * day_us))
@@ -219,9 +219,9 @@ def transactions_with_several_surveys(spark: SparkSession, tables_dir: str) -> D
     return per.where(F.col("n_surveys") > 1)
 
 
-def _current_revisions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    use_utc(spark)
-    cur = current_from_history(spark, tables_dir)
+def _current_revisions(spark: SparkSession, tables_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The version key and ``columns`` of current surveys, and their revisions."""
+    cur = _current(spark, tables_dir, *SURVEY_VERSION_KEY, *columns)
     return cur, versions.current_revisions(revision_history(spark, tables_dir), cur)
 
 
@@ -255,7 +255,7 @@ def revision_activity_by_operator(spark: SparkSession, tables_dir: str) -> DataF
 
 def revision_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from each current survey's answer to its first revision."""
-    cur, revs = _current_revisions(spark, tables_dir)
+    cur, revs = _current_revisions(spark, tables_dir, "store_id", "rating_dateTime")
     first = (revs.withColumn("__at", parse_plain_time("revisions_dateTime")).where(F.col("__at").isNotNull())
              .groupBy("satisfaction_survey_id").agg(F.min("__at").alias("first_revision_at")))
     c = cur.where(F.col("id").isNotNull() & F.col("rating_dateTime").isNotNull()).select("id", "store_id", "rating_dateTime")
@@ -275,7 +275,7 @@ def comment_words(c: str = "rating_comment"):
 
 def detractor_comment_terms(spark: SparkSession, tables_dir: str, top: int = 50) -> DataFrame:
     """The ``top`` words found in most detractor comments of current surveys."""
-    cur = _current(spark, tables_dir).where(is_detractor() & F.col("rating_comment").isNotNull())
+    cur = _current(spark, tables_dir, "rating_value", "rating_comment").where(is_detractor() & F.col("rating_comment").isNotNull())
     words = cur.select(F.explode(comment_words()).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_comments"))
     best = counts.orderBy(F.col("n_comments").desc(), F.col("word").asc()).limit(top)
@@ -307,7 +307,7 @@ def masked_current_surveys(spark: SparkSession, tables_dir: str, key: str | None
 
 def nps_by_store_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net Promoter Score per store and ISO week of response (weeks start on Monday, UTC)."""
-    cur = _current(spark, tables_dir).withColumn("week", F.date_trunc("week", F.to_timestamp(utc_date("rating_dateTime"))).cast("date"))
+    cur = _current(spark, tables_dir, "store_id", "rating_dateTime", "rating_value").withColumn("week", F.date_trunc("week", F.to_timestamp(utc_date("rating_dateTime"))).cast("date"))
     return nps_report(cur, ["store_id", "week"]).select("store_id", "week", *NPS_COLUMNS)
 
 
@@ -319,7 +319,7 @@ def detractor_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     with very many answers is spread over tasks.
     """
     checkpoint_root(spark)
-    answers = (_current(spark, tables_dir).where(is_valid_score() & F.col("customer_id").isNotNull() & F.col("rating_dateTime").isNotNull())
+    answers = (_current(spark, tables_dir, *SURVEY_VERSION_KEY, "customer_id", "rating_dateTime", "rating_value").where(is_valid_score() & F.col("customer_id").isNotNull() & F.col("rating_dateTime").isNotNull())
                .select("customer_id", "id", "datalog", "rating_lastUpdate", "rating_dateTime", "rating_value"))
     latest_first = [F.col("rating_dateTime").desc(), F.col("id").desc_nulls_first()]
     followed = skew.with_previous(answers, "customer_id", latest_first, ["rating_dateTime", "rating_value"], shuffle_partitions(spark), prefix="next_")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from snapflow.operators import flatten, skew, versions
 from snapflow.session import checkpoint_root, run_dir, use_utc
 from snapflow.sources.files import overwrite_parquet, publish_stored, read_snapshots, read_table
-from snapflow.survey import REVISION_TABLE, SURVEY_TABLE
+from snapflow.survey import REVISION_TABLE, SURVEY_TABLE, SURVEY_VERSION_KEY
 
 
 def survey_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,9 +26,10 @@ def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "revision_history")
 
 
-def current_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current surveys of the raw survey table."""
-    return versions.current_surveys(survey_history(spark, tables_dir))
+def current_from_history(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Current surveys of the raw survey table, reduced to ``columns`` if any are named."""
+    history = survey_history(spark, tables_dir)
+    return versions.current_values(history, columns) if columns else versions.current_surveys(history)
 
 
 def flatten_surveys(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,14 +57,14 @@ def current_surveys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct revisions of each survey's current version; null keys never match."""
     use_utc(spark)
-    current = current_from_history(spark, tables_dir)
+    current = current_from_history(spark, tables_dir, *SURVEY_VERSION_KEY)
     return versions.current_revisions(revision_history(spark, tables_dir), current)
 
 
 def current_revisions_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`current_revisions`, but null equals null in the version-key match."""
     use_utc(spark)
-    current = current_from_history(spark, tables_dir)
+    current = current_from_history(spark, tables_dir, *SURVEY_VERSION_KEY)
     return versions.current_revisions(revision_history(spark, tables_dir), current, null_safe=True)
 
 
@@ -148,6 +149,6 @@ def trusted_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def reversed_surveys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current surveys whose current state is reversed."""
     use_utc(spark)
-    cur = current_from_history(spark, tables_dir)
-    return cur.where(F.col("reversed")).select("id", "store_id", "transactionId", "rating_value", "datalog")
+    columns = ["id", "store_id", "transactionId", "rating_value", "datalog"]
+    return current_from_history(spark, tables_dir, *columns, "reversed").where(F.col("reversed")).select(*columns)
 

@@ -59,6 +59,33 @@ def test_full_tie_same_winner_in_any_order(spark):
     assert a == b and a[1][2] == "z"
 
 
+def test_chosen_columns_equal_those_of_whole_rows(spark):
+    for scale in ("sf0.001", "odd"):
+        hist = spark.read.parquet(data_dir(scale) + "/survey_history.parquet")
+        whole = versions.current_surveys(hist)
+        for columns in (["id"], ["datalog", "id", "rating_lastUpdate"], ["rating_comment"], ["store_id", "id", "rating_value"], SURVEY_COLUMN_NAMES):
+            got = versions.current_values(hist, columns)
+            assert got.columns == columns and same_rows(got, whole.select(*columns))
+
+
+def test_chosen_columns_of_tied_versions(spark):
+    """Rows tied on the version key and differing in the chosen column are told apart by the columns before it."""
+    late, early = T(2024, 1, 2), T(2024, 1, 1)
+    rows = [(1, late, early, "a"), (1, late, early, "b"), (1, early, early, "z"), (2, late, None, "c"), (2, late, None, None),
+            (None, late, None, "d"), (None, late, None, "e"), (3, None, None, "f"), (3, None, None, "f"), (4, late, early, None)]
+    amount = F.when(F.col("rating_comment").isin("a", "d"), 9).when(F.col("rating_comment").isNull(), 8).cast("long")
+    df = surveys(spark, rows).withColumn("amount", amount)
+    got = {r.id: r.rating_comment for r in versions.current_values(df, ["id", "rating_comment"]).collect()}
+    assert got == {1: "a", 2: None, None: "d", 3: "f", 4: None}
+    assert versions.current_values(df.limit(0), ["id", "rating_comment"]).count() == 0
+
+
+def test_chosen_columns_read_nothing_else(spark):
+    hist = spark.read.parquet(data_dir("sf0.001") + "/survey_history.parquet")
+    plan = versions.current_values(hist, ["id", "datalog"])._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:bigint,datalog:timestamp,rating_lastUpdate:timestamp>" in plan
+
+
 def test_null_ids_form_one_group(spark):
     df = surveys(spark, [(None, T(2024, 1, 2), None, "a"), (None, T(2024, 1, 3), None, "b"), (2, T(2024, 1, 1), None, "c")])
     w = winners(df)
