@@ -1,6 +1,7 @@
 """Jobs without a SQL statement, checked against direct pandas computations on small tables."""
 
 import datetime as dt
+import random
 import re
 
 import numpy as np
@@ -190,6 +191,25 @@ def test_near_duplicates_against_all_pairs(spark):
         assert abs(got[k] - s) < 1e-9
 
 
+def test_near_duplicates_among_scripted_comments(spark):
+    """Made-up comments that share a long phrase: every similar pair is found, at several thresholds."""
+    from snapflow.operators.similarity import near_duplicate_pairs
+    draw = random.Random(5)
+    phrase = "muito obrigado pela compra e volte sempre a nossa loja".split()
+    texts = []
+    for _ in range(250):
+        words = phrase[:draw.randint(4, len(phrase))] + [f"w{draw.randint(0, 3)}" for _ in range(draw.randint(1, 8))]
+        texts.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, comment string")
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in (t.split() for t in texts)]
+    scores = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for j in range(len(sets)) for i in range(j)}
+    for threshold in (0.5, 0.8):
+        got = {(r.id_a, r.id_b): r.similarity for r in near_duplicate_pairs(df, "id", "comment", threshold).collect()}
+        expected = {pair: score for pair, score in scores.items() if score >= threshold}
+        assert len(expected) > 50 and got.keys() == expected.keys()
+        assert all(abs(got[pair] - score) < 1e-9 for pair, score in expected.items())
+
+
 def test_detractor_model_quality(spark):
     m = mining.detractor_comment_model(spark, data_dir("sf0.01")).toPandas()
     r = m.p_detractor.rank()
