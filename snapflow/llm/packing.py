@@ -17,8 +17,8 @@ import os
 import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import chain, islice
+from functools import lru_cache, partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,8 +34,8 @@ SEQUENCE = 2048
 SEPARATOR = 0
 #: How the vocabulary marks tokens that end a word.
 WORD_END = "</w>"
-CACHED_WORDS = 300_000
-TEXTS_CHARS = 1 << 20
+CACHED_WORDS = 200_000
+TEXTS_CHARS = 1 << 18
 #: Parts of lower-cased words that are encoded by themselves; non-ASCII letters are recognised later.
 PARTS = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
 #: Bounds of the search: fillings kept for a sequence, steps to find them, and sequences tried in all.
@@ -273,6 +273,19 @@ def _together(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield group
 
 
+def _cut(batches: Iterable[pd.DataFrame], path: str, size: int) -> Iterator[pd.DataFrame]:
+    """Pieces of each group of texts by themselves, so that few ids are held at once."""
+    end, width = SEPARATOR.to_bytes(4, "little"), 4 * size
+    for batch in batches:
+        doc_ids = iter(batch["doc_id"])
+        for texts in _together(batch["text"]):
+            rows = []
+            for ids, doc_id in zip(_token_ids(path).ids(texts), doc_ids):
+                ids += end
+                rows += [(doc_id, i, i * size, ids[i * width:(i + 1) * width]) for i in range(-(-len(ids) // width))]
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
+
+
 def token_pieces(docs: DataFrame, path: str | None = None, size: int = SEQUENCE) -> DataFrame:
     """Token ids of every text, closed by ``SEPARATOR`` and cut into pieces of at most ``size``.
 
@@ -282,19 +295,8 @@ def token_pieces(docs: DataFrame, path: str | None = None, size: int = SEQUENCE)
     white space, by default the word-level one in the folder named by ``TOKENIZER_DIR``.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    end, width = SEPARATOR.to_bytes(4, "little"), 4 * size
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            encoded = chain.from_iterable(map(_token_ids(path).ids, _together(batch["text"])))
-            for doc_id, ids in zip(batch["doc_id"], encoded):
-                ids += end
-                rows += [(doc_id, i, i * size, ids[i * width:(i + 1) * width]) for i in range(-(-len(ids) // width))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
-
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("piece int, start long, ids binary").fields])
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return docs.select("doc_id", "text").mapInPandas(partial(_cut, path=path, size=size), schema)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -273,3 +273,11 @@ def test_chat_trees_share_turns_and_read_back(spark):
     first_turns = sheets.where("start is not null and position = 0").count()
     assert first_turns < 3 + 2 * sheets.select("sheet").distinct().count()
     assert chat.conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_pieces_of_long_batches_are_returned_in_parts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    batch = pd.DataFrame({"doc_id": range(6), "text": ["word " * (packing.TEXTS_CHARS // 5)] * 6})  # made up for the test
+    parts = list(packing._cut([batch], path, packing.SEQUENCE))
+    assert len(parts) == 3
+    assert list(dict.fromkeys(pd.concat(parts)["doc_id"])) == list(range(6))
