@@ -72,6 +72,14 @@ def test_encode_json_round_trip(spark):
     assert same_rows(back, s)
 
 
+def test_compaction_takes_whole_parts_of_stored_files(spark, tmp):
+    publish(spark, f"{tmp}/log", {"log": spark.range(0, 800, 1, 8).selectExpr("id", "floor(id / 100) as part")})
+    out = compact_dataset(spark, f"{tmp}/log", "log", 2)
+    parts = out.groupBy(F.input_file_name()).agg(F.count_distinct("part").alias("n")).collect()
+    assert [r["n"] for r in parts] == [4, 4]
+    assert out.count() == out.distinct().count() == 800
+
+
 def test_compaction_keeps_rows(spark, tmp):
     s = read_snapshots(spark, data_dir("odd"))
     publish(spark, f"{tmp}/landing", {"log": s})
