@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +23,10 @@ def _survey_order():
     return versions.version_order(SURVEY_COLUMN_NAMES)
 
 
-def _merge_revisions(spark: SparkSession, rev_path: str, winners: DataFrame, candidates: DataFrame, staging: str,
-                     buckets: int) -> None:
-    """Replace the revisions of ``winners`` (current versions) by the distinct matching candidates."""
-    changed_ids = winners.select("id").where(F.col("id").isNotNull())
-    prior = (merge.read_bucketed(spark, rev_path)
-             .join(changed_ids.withColumnRenamed("id", "satisfaction_survey_id"), "satisfaction_survey_id", "left_semi"))
-    pool = candidates.select(*REVISION_COLUMN_NAMES).unionByName(prior)
-    new_children = versions.current_revisions(pool, winners)
-    merge.replace_children(spark, rev_path, winners, "id", new_children, "satisfaction_survey_id", staging, buckets)
+def _merge_revisions(spark: SparkSession, state_dir: str, touched: DataFrame, revisions: DataFrame, buckets: int) -> None:
+    """Give the ``touched`` survey ids the distinct revisions of their current versions."""
+    merge.merge_children(spark, f"{state_dir}/surveys", f"{state_dir}/revisions", touched, revisions,
+                         "id", "satisfaction_survey_id", versions.current_revisions, buckets)
 
 
 def merge_batch(spark: SparkSession, state_dir: str, surveys: DataFrame, revisions: DataFrame,
@@ -43,13 +37,9 @@ def merge_batch(spark: SparkSession, state_dir: str, surveys: DataFrame, revisio
     from the survey table. So a merge that stopped between the two tables can be repeated, even
     though the repeat changes no survey.
     """
-    tag = uuid.uuid4().hex[:8]
-    merge.upsert_latest(spark, f"{state_dir}/surveys", surveys, "id", _survey_order(),
-                        f"{state_dir}/_staging/{tag}/surveys", buckets)
+    merge.upsert_latest(spark, f"{state_dir}/surveys", surveys, "id", _survey_order(), buckets)
     touched = surveys.select("id").union(revisions.select("satisfaction_survey_id")).where("id is not null").distinct()
-    winners = merge.read_bucketed(spark, f"{state_dir}/surveys").select(*SURVEY_COLUMN_NAMES).join(touched, "id", "left_semi")
-    _merge_revisions(spark, f"{state_dir}/revisions", winners, revisions,
-                     f"{state_dir}/_staging/{tag}/revisions", buckets)
+    _merge_revisions(spark, state_dir, touched, revisions, buckets)
 
 
 def init_state(spark: SparkSession, state_dir: str, surveys: DataFrame, revisions: DataFrame,
@@ -70,7 +60,7 @@ def upsert_current_surveys(spark: SparkSession, tables_dir: str, out_dir: str |
     hist = survey_history(spark, tables_dir)
     merge.write_bucketed(versions.current_surveys(hist.where(F.col("datalog") < F.lit(split_at))), f"{out}/surveys", "id")
     batch = hist.where(F.col("datalog") >= F.lit(split_at))
-    merge.upsert_latest(spark, f"{out}/surveys", batch, "id", _survey_order(), f"{out}/_staging/merge")
+    merge.upsert_latest(spark, f"{out}/surveys", batch, "id", _survey_order())
     return merge.read_bucketed(spark, f"{out}/surveys").select(*SURVEY_COLUMN_NAMES)
 
 

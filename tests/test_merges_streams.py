@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from snapflow.operators import flatten, versions
+from snapflow.operators import flatten, merge, versions
 from snapflow.operators.aggregates import nps_report
 from snapflow.plans import landing_lines, merges, zones
 from snapflow.sources.files import read_snapshots
@@ -29,6 +29,17 @@ def test_merging_the_same_batch_twice_changes_nothing(spark, tmp):
     assert same_rows(after, before_s)
 
 
+def test_stored_rows_stay_in_their_buckets_when_merged(spark, tmp):
+    merge.write_bucketed(spark.range(50).withColumn("v", F.lit(1)), tmp, "id", 4)
+    batch = spark.range(40, 60).withColumn("v", F.lit(2))
+    with merge.bucketed_table(spark, tmp, "id", 4) as name:
+        both = merge.stored_rows(spark, name).unionByName(merge._dealt(batch, "id", 4))
+        plan = versions.latest_per_key(both, ["id"], [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1  # that of the batch
+    merge.upsert_latest(spark, tmp, batch, "id", [F.col("v").desc()], 4)
+    assert sorted(map(tuple, merge.read_bucketed(spark, tmp).collect())) == [(i, 1 if i < 40 else 2) for i in range(60)]
+
+
 def test_incremental_refresh_independent_of_grouping(spark, tmp):
     d = data_dir("odd")
     full_s = zones.refresh_tables(spark, d, f"{tmp}/full")
