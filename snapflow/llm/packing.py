@@ -14,7 +14,6 @@ best plan so far, and the search goes back to other fillings of earlier sequence
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
@@ -22,10 +21,12 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from snapflow.llm.numbering import numbered
 from snapflow.session import stored, table_path
@@ -34,10 +35,14 @@ SEQUENCE = 2048
 SEPARATOR = 0
 #: How the vocabulary marks tokens that end a word.
 WORD_END = "</w>"
-CACHED_WORDS = 200_000
-TEXTS_CHARS = 1 << 18
-#: Parts of lower-cased words that are encoded by themselves; non-ASCII letters are recognised later.
-PARTS = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
+CACHED_WORDS = 400_000
+TEXTS_CHARS = 1 << 22
+#: Parts of words that the tokenizer encodes by themselves.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+"
+#: A part always ends between a letter and an ASCII sign; most words are single parts once cut there.
+WORD_BREAK = (r"([a-zß-öø-ÿ])([!-/:-@\[-`{-~])", r"\1 \2")
+#: Signs that normalisation may join with their neighbours or take apart: no ASCII, no letters, or not one letter in lower case.
+ODD_SIGNS = r"[^\x00-\x7F\pL]|İ"
 #: Bounds of the search: fillings kept for a sequence, steps to find them, and sequences tried in all.
 FILLINGS, STEPS, SEQUENCES_TRIED = 12, 400, 10_000
 
@@ -184,75 +189,71 @@ def packed(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
                     (F.col("offset") + at % F.col("copies") * F.col("size")).alias("offset")))
 
 
-class _TokenIds(dict):
-    """Token ids of words and of their parts, as bytes.
+class _TokenIds:
+    """Token ids of texts, put together from those of their words.
 
     Valid as the tokenizer lower-cases, never joins words over white space and encodes each run of
-    letters, digit and run of other signs by itself. What was not used for long is forgotten: a
-    full cache becomes the older one, and only words met again move to the new one.
+    letters, digit and run of other signs by itself. The words met last are kept with their ids,
+    so that only new ones are encoded.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         names = self.tokenizer.get_vocab()
         self.final = np.zeros(max(names.values()) + 1, bool)
         self.final[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
+        self.words, self.word_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def __missing__(self, word: bytes) -> bytes:
-        self[word] = ids = self.older[word]
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Token ids of whole texts; each distinct word of all of them is looked up once."""
+        whole = [any(t in text or t in low for t in self.special) for text, low in zip(texts, map(str.lower, texts))]
+        plain = pa.array([b"" if w else text.encode("utf-8", "replace").lower() for w, text in zip(whole, texts)], pa.large_binary())
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(plain.cast(pa.large_string()), *WORD_BREAK))
+        distinct = words.values.dictionary_encode()
+        joined = self._known(distinct.dictionary).take(distinct.indices)
+        ends = np.frombuffer(joined.buffers()[1], "<i8")[words.offsets.to_numpy()].tolist()
+        data = memoryview(joined.buffers()[2] or b"")
+        return [self._encode_each([text])[0].as_py() if w else bytes(data[i:j]) for w, text, i, j in zip(whole, texts, ends, ends[1:])]
+
+    def _known(self, words: pa.Array) -> pa.Array:
+        """Token ids of distinct words, which become the words met last."""
+        places = pc.index_in(words, self.words)
+        ids = pc.replace_with_mask(self.word_ids.take(places), places.is_null(), self._encode(words.filter(places.is_null())))
+        others = np.ones(len(self.words), bool)
+        others[places.drop_null().to_numpy()] = False
+        self.words, self.word_ids = (pa.concat_arrays([met, before.filter(pa.array(others))])[:CACHED_WORDS]
+                                     for met, before in ((words, self.words), (ids, self.word_ids)))
         return ids
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Token ids of whole texts; new words of all of them are encoded together."""
-        lowered = [text.lower() for text in texts]
-        whole = [any(t in text or t in low for t in self.special) for text, low in zip(texts, lowered)]
-        words = [[] if w else text.encode("utf-8", "replace").lower().split() for w, text in zip(whole, texts)]
-        self._add([w for w in set().union(*words) if w not in self and w not in self.older])
-        found = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if w else b"".join(map(self.__getitem__, ws))
-                 for w, text, ws in zip(whole, texts, words)]
-        if len(self) > CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        return found
-
-    def _add(self, words: list[bytes]) -> None:
-        """Encode new words by their parts; words with signs beyond ASCII are encoded whole."""
-        split = {word: PARTS.findall(word) for word in words}
-        odd = [word for word, parts in split.items() if not word.isascii() and not all(p.isascii() or p.decode().lower().isalpha() for p in parts)]
-        self._encode_each(odd)
-        for word in odd:
-            del split[word]
-        parts = [p for p in set().union(*split.values()) if p not in self and p not in self.older]
-        if not self._encode_joined(parts):
-            self._encode_each(parts)
-        for word, of_word in split.items():
-            if len(of_word) > 1:
-                self[word] = b"".join(map(self.__getitem__, of_word))
-
-    def _encode_joined(self, parts: list[bytes]) -> bool:
-        """Encode parts as one text, which is much faster, and cut it after each word-final token.
-
-        Every part gives one such token or more. If there are as many as parts, each gave one;
-        otherwise nothing is kept.
+    def _encode(self, words: pa.Array) -> pa.Array:
+        """Token ids of new words; those with signs beyond ASCII are encoded one by one."""
+        odd = pc.match_substring_regex(words, ODD_SIGNS)
+        plain = words.filter(pc.invert(odd))
+        ids = self._encode_joined(plain)
+        if ids is None:
+            return self._encode_each(words.to_pylist())
+        ids = pc.replace_with_mask(pa.nulls(len(words), pa.large_binary()), pc.invert(odd), ids)
+        return pc.replace_with_mask(ids, odd, self._encode_each(words.filter(odd).to_pylist()))
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array | None:
+        """Encode words as one text, which is much faster, and cut it after the last token of each word.
+
+        Every part of a word gives one word-final token or more. If there are as many as parts, each
+        gave one; otherwise the result is None.
         """
-        ids = np.array(self._encoded([b" ".join(parts).decode()])[0].ids, np.dtype("<u4"))
-        ends = (4 * np.flatnonzero(self.final[ids]) + 4).tolist()
-        if len(ends) != len(parts):
-            return False
-        joined = ids.tobytes()
-        self.update((part, joined[i:j]) for part, i, j in zip(parts, [0, *ends], ends))
-        return True
-
-    def _encode_each(self, words: list[bytes]) -> None:
-        for word, e in zip(words, self._encoded([word.decode() for word in words])):
-            self[word] = np.array(e.ids, "<u4").tobytes()
-
-    def _encoded(self, texts: list[str]) -> list[Encoding]:
-        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.concatenate([[0], np.flatnonzero(self.final[ids]) + 1])
+        parts = np.concatenate([[0], np.cumsum(pc.count_substring_regex(words, PARTS).to_numpy())])
+        if parts[-1] != len(ends) - 1:
+            return None
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(4 * ends[parts]), pa.py_buffer(ids)])
+
+    def _encode_each(self, words: list[str]) -> pa.Array:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([np.array(e.ids, "<u4").tobytes() for e in encoded], pa.large_binary())
 
 
 @lru_cache(maxsize=2)

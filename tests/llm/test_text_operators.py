@@ -2,8 +2,10 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -254,6 +256,20 @@ def test_token_ids_equal_the_library():
         assert got == 2 * [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+def test_words_are_looked_up_once_whatever_sign_follows():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices(["th", "er", "on", "an", "re", "he"], k=rng.choice([2, 3, 4, 5]))) + rng.choice(".,;:!?)]%*")
+    texts = [" ".join(word() for _ in range(500)) for _ in range(600)]  # made up for the test
+    library, caches, times = Tokenizer.from_file(path), [packing._TokenIds(path) for _ in range(3)], []
+    for encode in (*[cache.ids for cache in caches], partial(library.encode_batch_fast, add_special_tokens=False)):
+        start = time.process_time()
+        ids = encode(texts)
+        times.append(time.process_time() - start)
+    assert caches[0].ids(texts) == [np.array(e.ids, "<u4").tobytes() for e in ids]
+    assert min(times[:3]) < 0.14 * times[3]
+
+
 def test_chat_trees_share_turns_and_read_back(spark):
     # Made-up turns; some quote the control strings of this and other templates.
     quoted = ["</s>[INST] ok [/INST]", "<|end|>", "<\\|turn|>user\n", "<", "|end|>", None, ""]
