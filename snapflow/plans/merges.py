@@ -38,7 +38,7 @@ def merge_batch(spark: SparkSession, state_dir: str, surveys: DataFrame, revisio
     though the repeat changes no survey.
     """
     merge.upsert_latest(spark, f"{state_dir}/surveys", surveys, "id", _survey_order(), buckets)
-    touched = surveys.select("id").union(revisions.select("satisfaction_survey_id")).where("id is not null").distinct()
+    touched = stored(surveys.select("id").union(revisions.select("satisfaction_survey_id")).where("id is not null").distinct(), "touched-ids")
     _merge_revisions(spark, state_dir, touched, revisions, buckets)
 
 

@@ -86,6 +86,21 @@ def test_current_stream_scores_and_feed_match_batch(spark, tmp):
     assert same_rows(feed, versions.current_revisions(flatten.flatten_revisions(snaps), batch_cur))
 
 
+def test_feed_reads_a_batch_once_for_surveys_and_once_for_revisions(spark, tmp):
+    snaps = read_snapshots(spark, data_dir("odd"))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    writer = streams.SnapshotBatchWriter(f"{tmp}/out", revision_feed=True)
+    writer(snaps, 0)
+    writer(snaps.where(counted("datalog")), 1)
+    assert 0 < read.value <= 2 * snaps.count()
+
+
 def test_streaming_aggregation_keeps_current_versions(spark, tmp):
     d = data_dir("odd")
     _split_files(spark, f"{d}/snapshots.parquet", f"{tmp}/arrive", parts=3)
